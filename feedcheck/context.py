@@ -96,17 +96,45 @@ class FeedContext:
     def landed(self) -> LandedFiles:
         return LandedFiles(self.t.file_lines, self.file_map)
 
-    def layout_duplicate_keys(self, files: DataFrame) -> DataFrame:
+    def _key_sets(self, files: DataFrame) -> list[tuple[str, ...]]:
+        # Distinct key lists of the layouts in play: catalogue rows, so bounded.
+        return [tuple(r.key_columns) for r in files.select("key_columns").distinct().collect()]
+
+    def _files_with_keys(self, files: DataFrame, ks: tuple[str, ...]) -> DataFrame:
+        return files.filter(F.col("key_columns") == F.array(*[F.lit(k) for k in ks])).select("path")
+
+    def layout_duplicate_keys_rows(self, files: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+        """Repeated keys per file over its layout's key columns, as (path, key_columns,
+        key_values, n_lines). Layouts whose key names a non-billing column are skipped."""
+        rows = self.billing if rows is None else rows
+        out = None
+        for ks in self._key_sets(files):
+            if not all(k in BILLING_COLUMNS for k in ks):
+                continue
+            fs = self._files_with_keys(files, ks)
+            d = keys.duplicate_keys(rows.join(F.broadcast(fs), "path", "left_semi"), ks).select(
+                "path",
+                F.array(*[F.lit(k) for k in ks]).alias("key_columns"),
+                F.array(*[F.col(k) for k in ks]).alias("key_values"),
+                "n_lines",
+            )
+            out = d if out is None else out.unionByName(d)
+        if out is None:
+            return self.spark.createDataFrame(
+                [], "path string, key_columns array<string>, key_values array<string>, n_lines long"
+            )
+        return out
+
+    def layout_duplicate_keys(self, files: DataFrame, rows: DataFrame | None = None) -> DataFrame:
         """Per file: repeated-key count over its layout's key columns; NULL when a key
-        column is not a billing column. Layouts are catalogue rows, so the loop over
-        distinct key lists is bounded."""
-        key_sets = [tuple(r.key_columns) for r in files.select("key_columns").distinct().collect()]
+        column is not a billing column."""
+        rows = self.billing if rows is None else rows
         parts = []
-        for ks in key_sets:
-            fs = files.filter(F.col("key_columns") == F.array(*[F.lit(k) for k in ks])).select("path")
+        for ks in self._key_sets(files):
+            fs = self._files_with_keys(files, ks)
             if all(k in BILLING_COLUMNS for k in ks):
-                rows = self.billing.join(F.broadcast(fs), "path", "left_semi")
-                d = keys.duplicate_keys(rows, ks).groupBy("path").agg(F.count(F.lit(1)).alias("repeated_keys"))
+                sub = rows.join(F.broadcast(fs), "path", "left_semi")
+                d = keys.duplicate_keys(sub, ks).groupBy("path").agg(F.count(F.lit(1)).alias("repeated_keys"))
                 parts.append(
                     fs.join(d, "path", "left").select(
                         "path", F.coalesce("repeated_keys", F.lit(0)).cast("long").alias("repeated_keys")
@@ -115,7 +143,7 @@ class FeedContext:
             else:
                 parts.append(fs.select("path", F.lit(None).cast("long").alias("repeated_keys")))
         if not parts:
-            return files.select("path", F.lit(None).cast("long").alias("repeated_keys")).limit(0)
+            return self.spark.createDataFrame([], "path string, repeated_keys long")
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)

@@ -264,3 +264,79 @@ def approx_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     from feedcheck.operators import profiling
 
     return profiling.approx_length_quantiles(Tables(spark, folder).billing_records)
+
+
+# Batches, loads and writes -----------------------------------------------------------
+
+DEFAULT_RUN_ID = "run-1"
+
+
+def _batch(spark: SparkSession, folder: str, name: str):
+    from feedcheck.plans.batch import BatchConfig, FeedBatch
+    from feedcheck.runtime import run_dir
+
+    cfg = BatchConfig(out_dir=run_dir(spark, name), run_id=DEFAULT_RUN_ID, run_ts=DEFAULT_RUN_TS, pipeline=name)
+    return FeedBatch(FeedContext(spark, folder), cfg)
+
+
+def validate_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    b = _batch(spark, folder, "validate_feeds")
+    return b.validate(b.selected())
+
+
+def load_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    b = _batch(spark, folder, "load_feeds")
+    sel = b.selected()
+    return b.load(b.validate(sel), sel)
+
+
+def run_feed_batch(spark: SparkSession, folder: str) -> DataFrame:
+    return _batch(spark, folder, "run_feed_batch").run()
+
+
+def write_findings(spark: SparkSession, folder: str, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
+    from feedcheck.plans.batch import write_findings as write
+    from feedcheck.runtime import run_dir
+
+    return write(FeedContext(spark, folder), run_dir(spark, "findings"), run_id)
+
+
+def merge_into_target(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert every billing file into the per-feed target, twice: the second merge of the
+    same files must leave the target unchanged."""
+    from feedcheck.runtime import run_dir
+
+    c = FeedContext(spark, folder)
+    base = run_dir(spark, "merge")
+    source = keys.merge_source(c.billing, c.file_map)
+    keys.upsert(spark, source, f"{base}/target", f"{base}/staging-1")
+    out = keys.upsert(spark, source, f"{base}/target", f"{base}/staging-2")
+    return out.select(*keys.MERGE_KEY, "path", "line_no", *keys.MERGE_VALUES)
+
+
+def write_snapshot(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Snapshot one file (default: the smallest billing path), twice, and read it back."""
+    from feedcheck.runtime import run_dir
+    from feedcheck.sources import snapshot
+
+    c = FeedContext(spark, folder)
+    if path is None:
+        path = c.billing.select(F.min("path")).first()[0]
+    target = run_dir(spark, "snapshot")
+    for _ in range(2):
+        snapshot.write_file_snapshot(c.billing, c.latest_by_path, path, target)
+    return snapshot.read_snapshot(spark, target)
+
+
+def validate_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    from feedcheck.plans import landed
+
+    c = FeedContext(spark, folder)
+    return landed.validate_landed_files(c.landed, c.rule_rows)
+
+
+def check_delivery_structure(spark: SparkSession, folder: str) -> DataFrame:
+    from feedcheck.plans import landed
+
+    c = FeedContext(spark, folder)
+    return landed.check_delivery_structure(c.landed, c.t.import_queue, c.resolved_layouts)

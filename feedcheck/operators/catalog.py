@@ -175,3 +175,48 @@ def file_layouts(queue: DataFrame, resolved_layouts: DataFrame) -> DataFrame:
         "header_columns",
         "key_columns",
     )
+
+
+# Reference SQL (DuckDB) over the catalogue tables, used as test oracles.
+
+RESOLVE_LAYOUTS_SQL = r"""
+WITH j AS (
+  SELECT l.layout_id, c.client_name, t.file_type, e.extension, l.encoding,
+         l.has_header = 1 AS has_header, string_split(l.header, ',') AS header_columns,
+         string_split(l.key_columns, ',') AS key_columns
+  FROM layouts l
+  JOIN client_names c ON c.client_id = l.client_id
+  JOIN file_types t ON t.file_type_id = l.file_type_id
+  JOIN extensions e ON e.extension_id = l.extension_id
+  WHERE l.active = 1
+)
+SELECT *, layout_id = max(layout_id) OVER (PARTITION BY client_name, file_type) AS is_current FROM j
+"""
+
+RESOLVE_RULES_SQL = r"""
+SELECT r.layout_rule_id, r.layout_id, r.column_name, d.rule_name, r.data_type, r.required = 1 AS required
+FROM layout_rules r JOIN rule_defs d ON d.rule_id = r.rule_id
+WHERE d.active = 1
+"""
+
+CHECK_RULE_CATALOG_SQL = r"""
+WITH r AS (
+  SELECT lr.*, d.rule_name, d.active AS rule_active, string_split(l.header, ',') AS header_columns
+  FROM layout_rules lr
+  JOIN layouts l ON l.layout_id = lr.layout_id AND l.active = 1
+  LEFT JOIN rule_defs d ON d.rule_id = lr.rule_id
+), c AS (
+  SELECT layout_rule_id, layout_id, column_name,
+    CASE
+      WHEN rule_name IS NULL THEN 'UNKNOWN_RULE'
+      WHEN rule_active <> 1 THEN 'INACTIVE_RULE'
+      WHEN rule_name = 'IsTipo' AND NOT coalesce(
+             data_type IN ('Inteiro', 'Float', 'Data;dd/MM/yyyy', 'Data;yyyy-MM-dd HH:mm:ss')
+             OR regexp_full_match(data_type, 'Texto[0-9]*[1-9][0-9]*'), false) THEN 'BAD_SPEC'
+      WHEN rule_name IN ('ValoresIn', 'IsCNPJCliente') AND (data_type IS NULL OR data_type = '') THEN 'MISSING_ARG'
+      WHEN NOT list_contains(header_columns, column_name) THEN 'UNKNOWN_COLUMN'
+    END AS reason
+  FROM r
+)
+SELECT * FROM c WHERE reason IS NOT NULL
+"""

@@ -156,3 +156,21 @@ def group_files_by_header(lines: DataFrame) -> DataFrame:
         .groupBy("header")
         .agg(F.count(F.lit(1)).alias("n_files"), F.sort_array(F.collect_list("path")).alias("paths"))
     )
+
+
+# Reference SQL (DuckDB) over file_lines, used as test oracles.
+
+SCAN_NUMBERED_SQL = r"""
+SELECT path, byte_offset, row_number() OVER (PARTITION BY path ORDER BY byte_offset) AS line_no
+FROM file_lines
+"""
+
+FILE_LINE_STATS_SQL = r"""
+SELECT path, count(*) AS n_lines,
+  count(*) FILTER (WHERE octet_length(raw) = 0 OR raw = '\x0D'::BLOB) AS blank_lines,
+  sum(octet_length(raw)) + count(*) AS total_bytes,
+  CAST(max(octet_length(raw)) AS INTEGER) AS max_line_bytes,
+  coalesce(bool_or(byte_offset = 0 AND substr(hex(raw), 1, 6) = 'EFBBBF'), false) AS has_bom,
+  coalesce(bool_or(right(hex(raw), 2) = '0D'), false) AS uses_crlf
+FROM file_lines GROUP BY path
+"""

@@ -110,3 +110,23 @@ def upsert(spark, source: DataFrame, target_path: str, staging_path: str) -> Dat
         .parquet(target_path)
     )
     return spark.read.parquet(target_path)
+
+
+# Reference SQL (DuckDB) over billing_records, used as test oracles. IS NOT DISTINCT
+# FROM makes NULL keys group and match together.
+
+DUPLICATE_KEYS_SQL = r"""
+SELECT path, invoice_id, item_no, count(DISTINCT line_no) AS n_lines
+FROM billing_records GROUP BY path, invoice_id, item_no
+HAVING count(DISTINCT line_no) > 1
+"""
+
+DUPLICATE_ROWS_SQL = r"""
+WITH k AS (
+  SELECT path, invoice_id, item_no, count(DISTINCT line_no) AS n
+  FROM billing_records GROUP BY path, invoice_id, item_no HAVING count(DISTINCT line_no) > 1
+), l AS (SELECT DISTINCT path, line_no, invoice_id, item_no FROM billing_records)
+SELECT l.path, l.line_no, l.invoice_id, l.item_no, k.n AS key_lines
+FROM l JOIN k ON l.path = k.path AND l.invoice_id IS NOT DISTINCT FROM k.invoice_id
+              AND l.item_no IS NOT DISTINCT FROM k.item_no
+"""

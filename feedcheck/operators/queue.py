@@ -114,3 +114,50 @@ def queue_backlog(queue: DataFrame, as_of: dt.datetime = DEFAULT_BACKLOG_AS_OF)
         F.count_if(F.coalesce(stuck, F.lit(False))).alias("stuck"),
         F.count_if(F.col("status") == F.lit(ERROR)).alias("failed"),
     )
+
+
+# Reference SQL (DuckDB) over the table import_queue, used as test oracles.
+
+PENDING_FILES_SQL = r"""
+SELECT queue_id, stored_name, client, status
+FROM import_queue
+WHERE status IN ('NEW', 'QUEUED') AND file_type = 'BILLING'
+"""
+
+LATEST_PENDING_FILES_SQL = r"""
+SELECT queue_id, stored_name, client, folder, landed_ts
+FROM import_queue q
+WHERE queue_id = (SELECT max(queue_id) FROM import_queue i WHERE i.stored_name = q.stored_name)
+  AND status = 'NEW' AND active = 1 AND file_type = 'BILLING'
+"""
+
+FILE_STATUS_SQL = r"""
+WITH q AS (SELECT *, container || '/' || folder || '/' || stored_name AS path FROM import_queue),
+latest AS (SELECT path, max(queue_id) AS latest_queue_id, count(*) AS registrations,
+                  bool_or(status = 'ERROR') AS ever_failed
+           FROM q GROUP BY path)
+SELECT l.path, l.latest_queue_id, q.status, q.active, q.last_run_ts, q.pipeline_name,
+       l.registrations, l.ever_failed
+FROM latest l JOIN q ON q.queue_id = l.latest_queue_id
+"""
+
+REDELIVERED_FILES_SQL = r"""
+SELECT stored_name, count(*) AS registrations, min(landed_ts) AS first_landed,
+       max(landed_ts) AS last_landed, list(status ORDER BY queue_id) AS statuses,
+       arg_max(status, queue_id) AS latest_status
+FROM import_queue GROUP BY stored_name HAVING count(*) > 1
+"""
+
+QUEUE_BACKLOG_SQL = r"""
+WITH latest AS (
+  SELECT * FROM import_queue q
+  WHERE queue_id = (SELECT max(queue_id) FROM import_queue i WHERE i.stored_name = q.stored_name)
+)
+SELECT client, file_type,
+  count(*) FILTER (WHERE status = 'NEW' AND active = 1) AS waiting,
+  min(landed_ts) FILTER (WHERE status = 'NEW' AND active = 1) AS oldest_waiting,
+  count(*) FILTER (WHERE status IN ('VALIDATING', 'LOADING')
+                   AND last_run_ts < TIMESTAMPTZ '2025-01-01 00:00:00+00' - INTERVAL 1 DAY) AS stuck,
+  count(*) FILTER (WHERE status = 'ERROR') AS failed
+FROM latest GROUP BY client, file_type
+"""

@@ -27,6 +27,7 @@ def compile_rules(
     registry: RuleRegistry,
     columns: Sequence[str] = BILLING_COLUMNS,
     layout_col: str = "layout_id",
+    present_col: str | None = None,
 ) -> list[Check]:
     """Turn resolved rule rows into guarded checks.
 
@@ -55,15 +56,18 @@ def compile_rules(
         if r.get("required"):
             required[col].add(lay)
 
-    def guard(layouts: set[int], code: Column) -> Column:
-        return F.when(F.col(layout_col).isin(sorted(layouts)), code)
+    def guard(layouts: set[int], code: Column, col: str) -> Column:
+        cond = F.col(layout_col).isin(sorted(layouts))
+        if present_col is not None:
+            cond = cond & F.array_contains(F.col(present_col), F.lit(col))
+        return F.when(cond, code)
 
     checks: list[Check] = []
     for col in sorted(required):
-        checks.append((col, F.lit(None).cast("string"), guard(required[col], R.required_code(F.col(col)))))
+        checks.append((col, F.lit(None).cast("string"), guard(required[col], R.required_code(F.col(col)), col)))
     for sig in sorted(by_rule, key=lambda s: (s[1], s[0], s[2] or "")):
         name, col, arg = sig
-        checks.append((col, F.col(col), guard(by_rule[sig], built[sig])))
+        checks.append((col, F.col(col), guard(by_rule[sig], built[sig], col)))
     return checks
 
 
@@ -74,17 +78,20 @@ def validate_rows(
     registry: RuleRegistry | None = None,
     as_of: dt.date = R.DEFAULT_AS_OF,
     min_date: dt.date = R.DEFAULT_MIN_DATE,
+    present_col: str | None = None,
 ) -> DataFrame:
     """Findings of each row against its file's layout rules.
 
     ``rows`` has path, line_no and billing columns; ``files`` maps path to layout_id
-    (one row per file, so it is broadcast when small). Returns one row per distinct
-    (path, line_no, column_name, code).
+    (one row per file, so it is broadcast when small). With ``present_col`` (an array
+    column of the row naming the columns its file delivered), rules on other columns
+    are skipped. Returns one row per distinct (path, line_no, column_name, code).
     """
     window = DateWindow(min_date=min_date, as_of=as_of)
     reg = (registry or RuleRegistry(known_columns=tuple(rows.columns))).with_window(window)
     reg.known_columns = set(rows.columns)
-    checks = compile_rules(rule_rows, reg, columns=[c for c in rows.columns if c not in ("path", "line_no")])
+    value_cols = [c for c in rows.columns if c not in ("path", "line_no", present_col)]
+    checks = compile_rules(rule_rows, reg, columns=value_cols, present_col=present_col)
     tagged = rows.join(broadcast_if_small(files.select("path", "layout_id")), "path")
     return apply_checks(tagged, checks).select(*FINDINGS_COLUMNS)
 

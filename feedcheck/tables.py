@@ -65,6 +65,13 @@ class Tables:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def stream(self, name: str, max_files: int | None = None) -> DataFrame:
+        """A file stream over the table's Parquet file(s), with the batch table's schema."""
+        r = self.spark.readStream.schema(self[name].schema).option("pathGlobFilter", f"{name}.parquet")
+        if max_files:
+            r = r.option("maxFilesPerTrigger", max_files)
+        return r.parquet(self.folder)
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = self.spark.read.parquet(self.path(name))
