@@ -95,18 +95,18 @@ def parse_date(value: Column, fmt: str) -> Column:
 
     ``dd/MM/yyyy`` takes one to four year digits literally, so ``06/03/25`` is year 25.
     ``yyyy-MM-dd HH:mm:ss`` needs exactly that shape, hours 00-23 and no fraction.
+    The shape is tested once; the fixed-position parts are then cut with substrings.
     """
     if fmt == DAY_FIRST:
-        shape, d, m, y = _DAY_FIRST_SHAPE, 1, 2, 3
+        shape = _DAY_FIRST_SHAPE
+        day, month, year = F.substring(value, 1, 2), F.substring(value, 4, 2), F.substring(value, 7, 4)
     elif fmt == DATE_TIME:
-        shape, y, m, d = _DATE_TIME_SHAPE, 1, 2, 3
+        shape = _DATE_TIME_SHAPE
+        year, month, day = F.substring(value, 1, 4), F.substring(value, 6, 2), F.substring(value, 9, 2)
     else:
         raise ValueError(f"unsupported date format {fmt!r}")
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(value, shape, i).try_cast("int")
-
-    return F.when(value.rlike(shape), _calendar_date(part(y), part(m), part(d)))
+    parts = [p.try_cast("int") for p in (year, month, day)]
+    return F.when(value.rlike(shape), _calendar_date(*parts))
 
 
 def date_code(
@@ -116,16 +116,29 @@ def date_code(
     as_of: dt.date = DEFAULT_AS_OF,
 ) -> Column:
     """BAD_DATE, DATE_TOO_OLD (on or before ``min_date``) or DATE_IN_FUTURE (on or after
-    ``as_of`` plus one calendar month); the first that applies."""
+    ``as_of`` plus one calendar month); the first that applies.
+
+    The parsed date sits in the first branch, which is always evaluated, so generated
+    code computes it once for all branches.
+    """
     parsed = parse_date(value, fmt)
-    horizon = F.add_months(F.lit(as_of), 1)
-    return F.when(~_present(value), F.lit(None).cast("string")).otherwise(
-        F.when(parsed.isNull(), F.lit(BAD_DATE))
-        .when(parsed <= F.lit(min_date), F.lit(DATE_TOO_OLD))
-        .when(parsed >= horizon, F.lit(DATE_IN_FUTURE))
+    horizon = F.lit(add_months(as_of, 1))
+    present = _present(value)
+    return (
+        F.when(present & parsed.isNull(), F.lit(BAD_DATE))
+        .when(present & (parsed <= F.lit(min_date)), F.lit(DATE_TOO_OLD))
+        .when(present & (parsed >= horizon), F.lit(DATE_IN_FUTURE))
     )
 
 
+def add_months(day: dt.date, months: int) -> dt.date:
+    """Calendar months later, the day clamped to the month's end (as Spark's add_months)."""
+    y, m = divmod(day.month - 1 + months, 12)
+    year, month = day.year + y, m + 1
+    last = (dt.date(year + (month == 12), month % 12 + 1, 1) - dt.timedelta(days=1)).day
+    return dt.date(year, month, min(day.day, last))
+
+
 def max_length_code(value: Column, limit: int) -> Column:
     """TOO_LONG when the text has more than ``limit`` characters (code points)."""
     return F.when(_present(value) & (F.char_length(value) > F.lit(limit)), F.lit(TOO_LONG))

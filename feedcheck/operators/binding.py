@@ -64,7 +64,8 @@ def rename_by_position(landed: LandedFiles) -> DataFrame:
     )
     d = d.withColumnRenamed("header_columns", "_cols")
     slot = F.concat(F.lit("_c"), F.col("position").cast("string"))
-    return _fields(d, F.when(F.col("_use"), F.get(F.col("_cols"), F.col("position"))).otherwise(slot))
+    named = F.coalesce(F.get(F.col("_cols"), F.col("position")), slot)
+    return _fields(d, F.when(F.col("_use"), named).otherwise(slot))
 
 
 def conform_by_name(landed: LandedFiles, columns: tuple[str, ...] = BILLING_COLUMNS) -> DataFrame:

@@ -38,15 +38,13 @@ FINDING_KEY = ("path", "line_no", "column_name", "code")
 def apply_checks(rows: DataFrame, checks: Iterable[Check], distinct: bool = True) -> DataFrame:
     """Evaluate all checks in one projection and return their findings.
 
-    Each row yields an array of (column_name, value, code) structs, filtered to
-    violations and exploded, so there is one scan and no shuffle before the
+    The codes (and the reported values) are computed by one plain projection, which
+    whole-stage code generation compiles; only then are they packed into an array and
+    exploded, and non-violations dropped. There is one scan and no shuffle before the
     de-duplication of findings.
     """
-    items = [
-        F.struct(F.lit(name).alias("column_name"), value.cast("string").alias("value"), code.alias("code"))
-        for name, value, code in checks
-    ]
-    if not items:
+    checks = list(checks)
+    if not checks:
         empty = rows.select("path", "line_no").limit(0)
         return empty.select(
             "path",
@@ -55,8 +53,28 @@ def apply_checks(rows: DataFrame, checks: Iterable[Check], distinct: bool = True
             F.lit(None).cast("string").alias("value"),
             F.lit(None).cast("string").alias("code"),
         )
-    hits = F.filter(F.array(*items), lambda x: x["code"].isNotNull())
-    out = rows.select("path", "line_no", F.inline(hits)).select(*FINDINGS_COLUMNS)
+    values: dict[str, tuple[str, Column]] = {}
+    items = []
+    projected = []
+    for i, (name, value, code) in enumerate(checks):
+        vkey = str(value)
+        if vkey not in values:
+            values[vkey] = (f"_v{len(values)}", value.cast("string"))
+            projected.append(values[vkey][1].alias(values[vkey][0]))
+        projected.append(code.alias(f"_k{i}"))
+        items.append(
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.col(values[vkey][0]).alias("value"),
+                F.col(f"_k{i}").alias("code"),
+            )
+        )
+    coded = rows.select("path", "line_no", *projected)
+    out = (
+        coded.select("path", "line_no", F.inline(F.array(*items)))
+        .filter(F.col("code").isNotNull())
+        .select(*FINDINGS_COLUMNS)
+    )
     return out.dropDuplicates(list(FINDING_KEY)) if distinct else out
 
 

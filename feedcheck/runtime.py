@@ -26,6 +26,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
+def spread(df: DataFrame, keys: tuple[str, ...], min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over the cluster's cores when it has fewer partitions than that.
+
+    A table stored as one small file or row group scans as one task; hashing its rows
+    on ``keys`` (a row identity, so the spread is even) lets every core work on them,
+    and later aggregations keyed by a superset of ``keys`` need no further shuffle.
+    Scans of large tables already have many splits and are returned unchanged.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Folder for tables this library writes: the cluster's ``spark.checkpoint.dir``.
 

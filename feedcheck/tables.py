@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from feedcheck.runtime import spread
+
 # The sixteen business columns of a billing file, in layout order.
 BILLING_COLUMNS = (
     "invoice_id",
@@ -43,6 +45,10 @@ BILLING_SCHEMA = T.StructType(
     + [T.StructField(c, T.StringType()) for c in BILLING_COLUMNS]
 )
 
+# Tables with one row per data line and their line identity; they are spread over the
+# cores when scanned.
+ROW_TABLES = {"billing_records": ("path", "line_no"), "file_lines": ("path", "byte_offset")}
+
 CATALOGUE_TABLES = (
     "client_names",
     "file_types",
@@ -74,7 +80,8 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = self.spark.read.parquet(self.path(name))
+            df = self.spark.read.parquet(self.path(name))
+            self._cache[name] = spread(df, ROW_TABLES[name]) if name in ROW_TABLES else df
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
