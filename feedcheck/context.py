@@ -36,23 +36,26 @@ class FeedContext:
     def billing(self) -> DataFrame:
         return self.t.billing_records
 
+    # The catalogue and the per-file maps are small and used by many steps of a run, so
+    # they are kept in executor memory once computed.
+
     @functools.cached_property
     def resolved_layouts(self) -> DataFrame:
         t = self.t
-        return catalog.resolve_layouts(t.layouts, t.client_names, t.file_types, t.extensions)
+        return catalog.resolve_layouts(t.layouts, t.client_names, t.file_types, t.extensions).persist()
 
     @functools.cached_property
     def resolved_rules(self) -> DataFrame:
-        return catalog.resolve_rules(self.t.layout_rules, self.t.rule_defs)
+        return catalog.resolve_rules(self.t.layout_rules, self.t.rule_defs).persist()
 
     @functools.cached_property
     def file_map(self) -> DataFrame:
         """Every registered path with its current layout."""
-        return catalog.file_layouts(self.t.import_queue, self.resolved_layouts)
+        return catalog.file_layouts(self.t.import_queue, self.resolved_layouts).persist()
 
     @functools.cached_property
     def latest_by_path(self) -> DataFrame:
-        return queue.latest_registration(self.t.import_queue, by="path")
+        return queue.latest_registration(self.t.import_queue, by="path").persist()
 
     @functools.cached_property
     def billing_files(self) -> DataFrame:
@@ -66,14 +69,18 @@ class FeedContext:
 
     @functools.cached_property
     def findings(self) -> DataFrame:
-        """Catalogue-driven findings of every billing file with a layout."""
+        """Catalogue-driven findings of every billing file with a layout.
+
+        Kept (memory, then disk) because several reports of a run read them; if an
+        executor is lost, Spark recomputes the lost part from its lineage.
+        """
         return validation.validate_rows(
             self.billing.select("path", "line_no", *BILLING_COLUMNS),
             self.file_map,
             self.rule_rows,
             registry=self.registry,
             as_of=self.as_of,
-        )
+        ).persist()
 
     @functools.cached_property
     def lines(self) -> DataFrame:
@@ -82,7 +89,7 @@ class FeedContext:
 
     @functools.cached_property
     def grouped(self) -> DataFrame:
-        return reports.group_findings(self.findings)
+        return reports.group_findings(self.findings).persist()
 
     @functools.cached_property
     def summary(self) -> DataFrame:

@@ -128,7 +128,7 @@ def findings_by_feed_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _flagged(c: FeedContext, *extra: str) -> DataFrame:
-    lines = c.billing.select("path", "line_no", *extra).dropDuplicates(["path", "line_no"])
+    lines = c.billing.select("path", "line_no", *extra).distinct()
     return reports.line_flags(lines, c.findings)
 
 

@@ -50,7 +50,7 @@ def approx_length_quantiles(
 ) -> DataFrame:
     """Per text column: n, approximate p50/p95/p99 and the exact maximum of the character
     lengths of non-missing values over distinct lines."""
-    lines = billing.select("path", "line_no", *columns).dropDuplicates(["path", "line_no"])
+    lines = billing.select("path", "line_no", *columns).distinct()
     stacked = lines.select(
         F.explode(
             F.array(

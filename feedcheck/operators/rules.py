@@ -75,7 +75,9 @@ def apply_checks(rows: DataFrame, checks: Iterable[Check], distinct: bool = True
         .filter(F.col("code").isNotNull())
         .select(*FINDINGS_COLUMNS)
     )
-    return out.dropDuplicates(list(FINDING_KEY)) if distinct else out
+    # A finding's value is fixed by its key (copies of a line are identical), so a plain
+    # DISTINCT (hash aggregation on the key columns) removes the copies.
+    return out.distinct() if distinct else out
 
 
 def required_checks(columns: Iterable[str] = DEFAULT_REQUIRED) -> list[Check]:

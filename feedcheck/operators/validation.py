@@ -104,8 +104,9 @@ def rules_in_play(resolved_rules: DataFrame, files: DataFrame) -> list[dict]:
 
 
 def distinct_lines(rows: DataFrame) -> DataFrame:
-    """One row per (path, line_no); copies of a line are identical, so any one is kept."""
-    return rows.dropDuplicates(["path", "line_no"])
+    """One row per (path, line_no). Copies of a line are identical in every column, so a
+    plain DISTINCT (hash aggregation) keeps exactly one of each."""
+    return rows.distinct()
 
 
 def stack_findings(*frames: DataFrame) -> DataFrame:

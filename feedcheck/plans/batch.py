@@ -166,9 +166,9 @@ class FeedBatch:
     def load(self, validated: DataFrame, sel: DataFrame) -> DataFrame:
         """Transform and load validated files of feeds with a load spec.
 
-        Per feed (catalogue-bounded loop): the snapshot is overwritten with the cleaned
-        rows of its latest file; files whose required columns are all present and
-        filled are staged and appended to the final table in one write.
+        Per feed, the snapshot is overwritten with the cleaned rows of its latest file;
+        files whose required columns are all present and filled are staged and their
+        rows appended to the feed's final table. Findings play no part in this.
         """
         ctx = self.ctx
         specs = ctx.t.load_specs
@@ -194,49 +194,87 @@ class FeedBatch:
         transformed = projections.sql_transform(self.spark, lines, files, specs)
         stamped = projections.empty_to_null(
             projections.add_audit_columns(transformed, files.select("path", "stored_name"), self.cfg.run_ts)
+        ).join(broadcast_if_small(files.select("path", "target_table")), "path")
+        # Transform every file of the run in one job; each feed then reads its own partition.
+        staged_rows = f"{self.out}/transformed/run_id={self.cfg.run_id}"
+        stamped.write.mode("overwrite").partitionBy("target_table").parquet(staged_rows)
+        stamped = self.spark.read.parquet(staged_rows)
+        try:
+            out = self._load_all_feeds(verdict, stamped)
+        except Exception:
+            out = self._load_feed_by_feed(verdict, stamped)
+        return self.spark.read.parquet(write_run_partition(out, f"{self.out}/loads", self.cfg.run_id))
+
+    def _results(self, verdict: DataFrame, loaded: bool) -> DataFrame:
+        ok = F.col("ok") if loaded else F.lit(False)
+        return verdict.select(
+            "queue_id",
+            "path",
+            "target_table",
+            F.when(ok, F.col("n_lines")).otherwise(F.lit(0)).cast("long").alias("rows_loaded"),
+            F.when(ok, F.lit(queue.DONE)).otherwise(F.lit(queue.ERROR)).alias("status"),
         )
+
+    def _load_all_feeds(self, verdict: DataFrame, stamped: DataFrame) -> DataFrame:
+        """All feeds in one job per step; the tables are partitioned by target table.
+
+        Snapshots and staging are replaced partition by partition (dynamic overwrite),
+        and only the staging partitions of feeds with loadable files this run are
+        appended to the final tables.
+        """
+        latest = verdict.groupBy("target_table").agg(F.max_by("path", "queue_id").alias("path"))
+        snapshot = stamped.join(F.broadcast(latest), ["target_table", "path"], "left_semi")
+        dynamic = {"partitionOverwriteMode": "dynamic"}
+        snapshot.write.mode("overwrite").options(**dynamic).partitionBy("target_table").parquet(
+            f"{self.out}/snapshots"
+        )
+        good = verdict.filter("ok")
+        to_load = stamped.join(broadcast_if_small(good.select("path")), "path", "left_semi")
+        staging = f"{self.out}/warehouse/staging"
+        to_load.write.mode("overwrite").options(**dynamic).partitionBy("target_table").parquet(staging)
+        feeds = good.select("target_table").distinct()
+        staged = self.spark.read.parquet(staging).join(F.broadcast(feeds), "target_table", "left_semi")
+        final = F.concat(F.lit(FINAL_SCHEMA + "."), F.substring_index("target_table", ".", -1))
+        staged.withColumn("final_table", final).drop("target_table").write.mode("append").option(
+            "mergeSchema", "true"
+        ).partitionBy("final_table").parquet(f"{self.out}/warehouse/final")
+        self.log.record(good, queue.DONE, self.cfg.run_ts)
+        self.log.record(verdict.filter("not ok"), queue.ERROR, self.cfg.run_ts)
+        return self._results(verdict, loaded=True)
+
+    def _load_feed_by_feed(self, verdict: DataFrame, stamped: DataFrame) -> DataFrame:
+        """Isolating fallback: each feed on its own, so one failing feed goes to ERROR
+        while the others load."""
         results = []
-        feeds = verdict.select("client", "file_type", "target_table").distinct().collect()
-        for feed in feeds:
-            fv = verdict.filter((F.col("client") == feed.client) & (F.col("file_type") == feed.file_type))
-            status_ok, status_bad = queue.DONE, queue.ERROR
+        # Feeds are catalogue rows, so this loop is bounded.
+        for feed in verdict.select("target_table").distinct().collect():
+            fv = verdict.filter(F.col("target_table") == F.lit(feed.target_table))
             try:
-                feed_rows = stamped.join(broadcast_if_small(fv.select("path")), "path", "left_semi")
+                feed_rows = stamped.filter(F.col("target_table") == F.lit(feed.target_table)).drop("target_table")
                 latest_path = fv.orderBy(F.col("queue_id").desc()).select("path").limit(1)
-                snapshot = feed_rows.join(latest_path, "path", "left_semi")
-                snap_dir = f"{self.out}/snapshots/{_slug(feed.client)}/{_slug(feed.file_type)}"
-                overwrite_table(snapshot, snap_dir)
-                good = fv.filter("ok").select("path")
-                to_load = feed_rows.join(broadcast_if_small(good), "path", "left_semi")
-                staging = f"{self.out}/warehouse/{feed.target_table}"
-                final = f"{self.out}/warehouse/{final_table(feed.target_table)}"
-                staged_load(self.spark, to_load, staging, final)
-                self.log.record(fv.filter("ok"), status_ok, self.cfg.run_ts)
-                self.log.record(fv.filter("not ok"), status_bad, self.cfg.run_ts)
-                results.append(
-                    fv.select(
-                        "queue_id", "path", "target_table",
-                        F.when(F.col("ok"), F.col("n_lines")).otherwise(F.lit(0)).cast("long").alias("rows_loaded"),
-                        F.when(F.col("ok"), F.lit(status_ok)).otherwise(F.lit(status_bad)).alias("status"),
-                    )
+                overwrite_table(
+                    feed_rows.join(latest_path, "path", "left_semi"),
+                    f"{self.out}/snapshots/target_table={feed.target_table}",
                 )
-            except Exception:
-                self.log.record(fv, status_bad, self.cfg.run_ts)
-                results.append(
-                    fv.select(
-                        "queue_id", "path", "target_table",
-                        F.lit(0).cast("long").alias("rows_loaded"), F.lit(status_bad).alias("status"),
-                    )
+                to_load = feed_rows.join(broadcast_if_small(fv.filter("ok").select("path")), "path", "left_semi")
+                staged_load(
+                    self.spark,
+                    to_load,
+                    f"{self.out}/warehouse/staging/target_table={feed.target_table}",
+                    f"{self.out}/warehouse/final/final_table={final_table(feed.target_table)}",
                 )
+                self.log.record(fv.filter("ok"), queue.DONE, self.cfg.run_ts)
+                self.log.record(fv.filter("not ok"), queue.ERROR, self.cfg.run_ts)
+                results.append(self._results(fv, loaded=True))
+            except Exception:
+                self.log.record(fv, queue.ERROR, self.cfg.run_ts)
+                results.append(self._results(fv, loaded=False))
         if not results:
-            return verdict.limit(0).select(
-                "queue_id", "path", "target_table", F.lit(0).cast("long").alias("rows_loaded"),
-                F.lit(None).cast("string").alias("status"),
-            )
+            return verdict.limit(0).transform(lambda v: self._results(v, loaded=False))
         out = results[0]
         for r in results[1:]:
             out = out.unionByName(r)
-        return self.spark.read.parquet(write_run_partition(out, f"{self.out}/loads", self.cfg.run_id))
+        return out
 
     # Whole batch -------------------------------------------------------------
 

@@ -66,7 +66,7 @@ def validate_landed_files(
     )
     parts.append(row_findings)
     out = validation.stack_findings(*parts)
-    return out.dropDuplicates(FINDING_KEY).select(*FINDINGS_COLUMNS)
+    return out.distinct().select(*FINDINGS_COLUMNS)
 
 
 def check_delivery_structure(

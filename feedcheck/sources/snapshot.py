@@ -16,7 +16,7 @@ from feedcheck.tables import BILLING_COLUMNS
 
 def file_snapshot_rows(billing: DataFrame, latest_by_path: DataFrame, path: str) -> DataFrame:
     """One file's distinct lines, '' as NULL, with ``source_file`` (its stored name)."""
-    rows = billing.filter(F.col("path") == F.lit(path)).dropDuplicates(["path", "line_no"])
+    rows = billing.filter(F.col("path") == F.lit(path)).distinct()
     names = latest_by_path.filter(F.col("path") == F.lit(path)).select(
         "path", F.col("stored_name").alias("source_file")
     )
