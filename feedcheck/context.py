@@ -16,6 +16,7 @@ from feedcheck.functions import rules as R
 from feedcheck.functions.registry import RuleRegistry
 from feedcheck.operators import catalog, keys, queue, reports, validation
 from feedcheck.operators.filechecks import LandedFiles
+from feedcheck.runtime import broadcast_if_small
 from feedcheck.tables import BILLING_COLUMNS, Tables
 
 
@@ -119,7 +120,7 @@ class FeedContext:
             if not all(k in BILLING_COLUMNS for k in ks):
                 continue
             fs = self._files_with_keys(files, ks)
-            d = keys.duplicate_keys(rows.join(F.broadcast(fs), "path", "left_semi"), ks).select(
+            d = keys.duplicate_keys(rows.join(broadcast_if_small(fs), "path", "left_semi"), ks).select(
                 "path",
                 F.array(*[F.lit(k) for k in ks]).alias("key_columns"),
                 F.array(*[F.col(k) for k in ks]).alias("key_values"),
@@ -140,7 +141,7 @@ class FeedContext:
         for ks in self._key_sets(files):
             fs = self._files_with_keys(files, ks)
             if all(k in BILLING_COLUMNS for k in ks):
-                sub = rows.join(F.broadcast(fs), "path", "left_semi")
+                sub = rows.join(broadcast_if_small(fs), "path", "left_semi")
                 d = keys.duplicate_keys(sub, ks).groupBy("path").agg(F.count(F.lit(1)).alias("repeated_keys"))
                 parts.append(
                     fs.join(d, "path", "left").select(

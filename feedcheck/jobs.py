@@ -17,6 +17,7 @@ from feedcheck.context import FeedContext
 from feedcheck.functions import rules as R
 from feedcheck.operators import binding, catalog, filechecks, keys, projections, queue, reports
 from feedcheck.operators import rules as single
+from feedcheck.runtime import broadcast_if_small
 from feedcheck.tables import BILLING_COLUMNS, Tables
 
 DEFAULT_RUN_TS = dt.datetime(2025, 1, 1, 0, 0, 0)
@@ -140,8 +141,8 @@ def customer_findings(spark: SparkSession, folder: str) -> DataFrame:
 def feed_quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     c = FeedContext(spark, folder)
     files = c.billing_files
-    flagged = _flagged(c).join(F.broadcast(files.select("path")), "path", "left_semi")
-    dups = keys.duplicate_keys(c.billing.join(F.broadcast(files.select("path")), "path", "left_semi"))
+    flagged = _flagged(c).join(broadcast_if_small(files.select("path")), "path", "left_semi")
+    dups = keys.duplicate_keys(c.billing.join(broadcast_if_small(files.select("path")), "path", "left_semi"))
     return reports.feed_quality_scorecard(flagged, c.findings, dups, files)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedcheck.functions.rules import is_missing
+from feedcheck.runtime import broadcast_if_small
 from feedcheck.sinks.files import path_exists
 
 DEFAULT_KEY = ("invoice_id", "item_no")
@@ -53,7 +54,7 @@ def cross_file_duplicate_keys(rows: DataFrame, files: DataFrame, key: Sequence[s
     present = rows
     for c in key:
         present = present.filter(~is_missing(F.col(c)))
-    tagged = present.select("path", *key).join(F.broadcast(files.select("path", "client", "file_type")), "path")
+    tagged = present.select("path", *key).join(broadcast_if_small(files.select("path", "client", "file_type")), "path")
     per_file = tagged.select("client", "file_type", *key, "path").distinct()
     return (
         per_file.groupBy("client", "file_type", *key)
@@ -78,7 +79,7 @@ MERGE_VALUES = ("amount", "status", "customer_code")
 
 def merge_source(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Billing lines tied to their feed and latest registration, complete keys only."""
-    tagged = rows.join(F.broadcast(files.select("path", "client", "file_type", "queue_id")), "path")
+    tagged = rows.join(broadcast_if_small(files.select("path", "client", "file_type", "queue_id")), "path")
     for c in ("invoice_id", "item_no"):
         tagged = tagged.filter(~is_missing(F.col(c)))
     keep = [*MERGE_KEY, "path", "line_no", *MERGE_VALUES, "queue_id"]

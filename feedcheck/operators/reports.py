@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedcheck.functions.rules import date_rule_name
+from feedcheck.runtime import broadcast_if_small
 
 GROUP_KEY = ("path", "column_name", "code", "value")
 MAX_LINES = 100
@@ -127,7 +128,7 @@ def unix_day(ts_col) -> F.Column:
 def findings_by_feed_day(findings: DataFrame, files: DataFrame) -> DataFrame:
     """Findings per (client, file_type, UTC landing day, code) with distinct files."""
     f = findings.join(
-        F.broadcast(files.select("path", "client", "file_type", unix_day(F.col("landed_ts")).alias("landing_day"))),
+        broadcast_if_small(files.select("path", "client", "file_type", unix_day(F.col("landed_ts")).alias("landing_day"))),
         "path",
     )
     per_file = f.groupBy("client", "file_type", "landing_day", "code", "path").agg(
@@ -165,9 +166,9 @@ def feed_quality_scorecard(
 ) -> DataFrame:
     """Per feed: files, lines, lines with findings and their share, repeated keys and the
     column with the most findings (ties to the alphabetically first)."""
-    feed = files.select("path", "client", "file_type")
+    feed = broadcast_if_small(files.select("path", "client", "file_type"))
     lines = (
-        flagged.join(F.broadcast(feed), "path")
+        flagged.join(feed, "path")
         .groupBy("client", "file_type", "path")
         .agg(F.count(F.lit(1)).alias("_n"), F.count_if("bad").alias("_b"))
         .groupBy("client", "file_type")
@@ -178,14 +179,14 @@ def feed_quality_scorecard(
         )
     )
     by_col = (
-        findings.join(F.broadcast(feed), "path")
+        findings.join(feed, "path")
         .groupBy("client", "file_type", "column_name")
         .agg(F.count(F.lit(1)).alias("_n"))
         .groupBy("client", "file_type")
         .agg(F.min(F.struct((-F.col("_n")).alias("neg"), F.col("column_name"))).alias("_w"))
     )
     dups = (
-        dup_keys.join(F.broadcast(feed), "path")
+        dup_keys.join(feed, "path")
         .groupBy("client", "file_type")
         .agg(F.count(F.lit(1)).alias("repeated_keys"))
     )
