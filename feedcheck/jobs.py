@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedcheck.context import FeedContext
-from feedcheck.functions import rules as R
 from feedcheck.operators import binding, catalog, filechecks, keys, projections, queue, reports
 from feedcheck.operators import rules as single
 from feedcheck.runtime import broadcast_if_small

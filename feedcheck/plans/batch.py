@@ -27,7 +27,6 @@ from feedcheck.sinks.status import StatusLog
 from feedcheck.tables import BILLING_COLUMNS
 
 SUMMARY_COLUMNS = ("queue_id", "path", "layout_id", "n_lines", "n_findings", "bad_lines", "repeated_keys", "passed")
-LOAD_COLUMNS = ("queue_id", "path", "target_table", "rows_loaded", "status")
 # Staging tables load into the table of the same name in this schema.
 FINAL_SCHEMA = "dw"
 
@@ -313,10 +312,6 @@ class FeedBatch:
         return self.spark.read.parquet(write_run_partition(out, f"{self.out}/batches", self.cfg.run_id))
 
 
-def _slug(text: str) -> str:
-    return "".join(ch.lower() if ch.isalnum() else "_" for ch in text)
-
-
 def write_findings(ctx: FeedContext, base: str, run_id: str) -> DataFrame:
     """Write detail findings, grouped findings and (when any) duplicate keys under
     ``run_id``; returns (kind, run_id, n_rows) per written table."""

@@ -21,9 +21,6 @@ from feedcheck.operators.filechecks import LandedFiles
 from feedcheck.runtime import broadcast_if_small
 from feedcheck.tables import BILLING_COLUMNS, FINDINGS_COLUMNS
 
-FINDING_KEY = ["path", "line_no", "column_name", "code"]
-
-
 def _file_finding(df: DataFrame, code: str, value=None, column=None, line=None) -> DataFrame:
     return df.select(
         "path",
