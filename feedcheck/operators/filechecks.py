@@ -37,13 +37,20 @@ class LandedFiles:
 
     def __init__(self, lines: DataFrame, file_map: DataFrame):
         self.lines = lines
-        self.encodings = L.file_encodings(lines)
+        # Per-file encodings and the numbered, split lines feed every check of a run, so
+        # they are computed once and kept (memory, then disk; lost parts are recomputed).
+        self.encodings = L.file_encodings(lines).persist()
         self.files = broadcast_if_small(
             file_map.join(self.encodings.select("path", "detected"), "path")
         )
-        self.parsed = L.parsed_lines(lines, self.encodings)
+        self.parsed = L.parsed_lines(lines, self.encodings).persist()
         self._headers: DataFrame | None = None
 
+    def release(self) -> None:
+        """Drop the kept per-run frames."""
+        self.parsed.unpersist()
+        self.encodings.unpersist()
+
     def extension_ok(self) -> DataFrame:
         """path, value (suffix), extension_ok."""
         s = suffix(F.col("path"))
