@@ -201,3 +201,36 @@ def feed_quality_scorecard(
         F.coalesce("repeated_keys", F.lit(0)).cast("long").alias("repeated_keys"),
         F.col("_w.column_name").alias("worst_column"),
     )
+
+
+# Reference SQL (DuckDB) over a findings table registered as ``findings``, used as test
+# oracles for the grouped and sampled reports.
+
+GROUP_FINDINGS_FROM_FINDINGS_SQL = r"""
+WITH x AS (
+  SELECT path, column_name, code, value, line_no,
+         row_number() OVER (PARTITION BY path, column_name, code, value ORDER BY line_no) AS rn
+  FROM findings
+)
+SELECT path, column_name, code, value, count(*) AS n_lines,
+       string_agg(CASE WHEN rn <= 100 THEN CAST(line_no AS VARCHAR) END, ', ' ORDER BY line_no) AS lines,
+       min(line_no) AS first_line
+FROM x GROUP BY path, column_name, code, value
+"""
+
+SAMPLE_FINDINGS_FROM_FINDINGS_SQL = f"""
+WITH g AS ({GROUP_FINDINGS_FROM_FINDINGS_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY path, column_name, code ORDER BY first_line) AS k FROM g)
+SELECT path, column_name, code,
+       CASE WHEN length(value) > 50 THEN substr(value, 1, 50) || '...' ELSE value END AS value,
+       CASE WHEN length(lines) > 50 THEN substr(lines, 1, 50) || '...' ELSE lines END AS lines,
+       n_lines, first_line
+FROM r WHERE k <= 5
+"""
+
+RULE_SUMMARY_FROM_FINDINGS_SQL = r"""
+SELECT path, column_name,
+       CASE WHEN code IN ('BAD_DATE', 'DATE_TOO_OLD', 'DATE_IN_FUTURE') THEN 'DATE' ELSE code END AS rule,
+       count(*) AS n_findings
+FROM findings GROUP BY ALL
+"""
