@@ -16,7 +16,7 @@ from feedcheck.functions import rules as R
 from feedcheck.functions.registry import RuleRegistry
 from feedcheck.operators import catalog, keys, queue, reports, validation
 from feedcheck.operators.filechecks import LandedFiles
-from feedcheck.runtime import broadcast_if_small
+from feedcheck.runtime import broadcast_if_small, materialize
 from feedcheck.tables import BILLING_COLUMNS, Tables
 
 
@@ -70,18 +70,19 @@ class FeedContext:
 
     @functools.cached_property
     def findings(self) -> DataFrame:
-        """Catalogue-driven findings of every billing file with a layout.
-
-        Kept (memory, then disk) because several reports of a run read them; if an
-        executor is lost, Spark recomputes the lost part from its lineage.
-        """
+        """Catalogue-driven findings of every billing file with a layout."""
         return validation.validate_rows(
             self.billing.select("path", "line_no", *BILLING_COLUMNS),
             self.file_map,
             self.rule_rows,
             registry=self.registry,
             as_of=self.as_of,
-        ).persist()
+        )
+
+    @functools.cached_property
+    def kept_findings(self) -> DataFrame:
+        """The findings written once to the shared folder, for steps that read them twice or more."""
+        return materialize(self.findings, "findings")
 
     @functools.cached_property
     def lines(self) -> DataFrame:
@@ -90,11 +91,11 @@ class FeedContext:
 
     @functools.cached_property
     def grouped(self) -> DataFrame:
-        return reports.group_findings(self.findings).persist()
+        return materialize(reports.group_findings(self.kept_findings), "grouped")
 
     @functools.cached_property
     def summary(self) -> DataFrame:
-        return reports.rule_summary(self.findings)
+        return reports.rule_summary(self.kept_findings)
 
     @functools.cached_property
     def samples(self) -> DataFrame:

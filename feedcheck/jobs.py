@@ -106,11 +106,11 @@ def validate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def group_findings(spark: SparkSession, folder: str) -> DataFrame:
-    return FeedContext(spark, folder).grouped
+    return reports.group_findings(FeedContext(spark, folder).kept_findings)
 
 
 def rule_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return FeedContext(spark, folder).summary
+    return reports.rule_summary(FeedContext(spark, folder).findings)
 
 
 def sample_findings(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,22 +127,22 @@ def findings_by_feed_day(spark: SparkSession, folder: str) -> DataFrame:
     return reports.findings_by_feed_day(c.findings, c.file_map)
 
 
-def _flagged(c: FeedContext, *extra: str) -> DataFrame:
+def _flagged(c: FeedContext, findings: DataFrame, *extra: str) -> DataFrame:
     lines = c.billing.select("path", "line_no", *extra).distinct()
-    return reports.line_flags(lines, c.findings)
+    return reports.line_flags(lines, findings)
 
 
 def customer_findings(spark: SparkSession, folder: str) -> DataFrame:
     c = FeedContext(spark, folder)
-    return reports.customer_findings(_flagged(c, "customer_code"))
+    return reports.customer_findings(_flagged(c, c.findings, "customer_code"))
 
 
 def feed_quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     c = FeedContext(spark, folder)
     files = c.billing_files
-    flagged = _flagged(c).join(broadcast_if_small(files.select("path")), "path", "left_semi")
+    flagged = _flagged(c, c.kept_findings).join(broadcast_if_small(files.select("path")), "path", "left_semi")
     dups = keys.duplicate_keys(c.billing.join(broadcast_if_small(files.select("path")), "path", "left_semi"))
-    return reports.feed_quality_scorecard(flagged, c.findings, dups, files)
+    return reports.feed_quality_scorecard(flagged, c.kept_findings, dups, files)
 
 
 # Keys --------------------------------------------------------------------------------

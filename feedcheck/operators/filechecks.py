@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedcheck.runtime import broadcast_if_small
+from feedcheck.runtime import broadcast_if_small, materialize
 from feedcheck.sources import lines as L
 
 BAD_EXTENSION = "BAD_EXTENSION"
@@ -38,19 +38,14 @@ class LandedFiles:
     def __init__(self, lines: DataFrame, file_map: DataFrame):
         self.lines = lines
         # Per-file encodings and the numbered, split lines feed every check of a run, so
-        # they are computed once and kept (memory, then disk; lost parts are recomputed).
-        self.encodings = L.file_encodings(lines).persist()
+        # they are computed once and written to the shared folder.
+        self.encodings = materialize(L.file_encodings(lines), "encodings")
         self.files = broadcast_if_small(
             file_map.join(self.encodings.select("path", "detected"), "path")
         )
-        self.parsed = L.parsed_lines(lines, self.encodings).persist()
+        self.parsed = materialize(L.parsed_lines(lines, self.encodings), "parsed-lines")
         self._headers: DataFrame | None = None
 
-    def release(self) -> None:
-        """Drop the kept per-run frames."""
-        self.parsed.unpersist()
-        self.encodings.unpersist()
-
     def extension_ok(self) -> DataFrame:
         """path, value (suffix), extension_ok."""
         s = suffix(F.col("path"))

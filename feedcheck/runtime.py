@@ -71,6 +71,17 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet to a new folder in the shared folder and read it back.
+
+    Used for intermediate results that several steps read: the lineage is cut, the work
+    is not repeated, and nothing depends on executor-local cache surviving.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 @contextlib.contextmanager
 def sql_conf(spark: SparkSession, **settings: str):
     """Set SQL confs for the duration of a block and restore the caller's values.

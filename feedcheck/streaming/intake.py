@@ -53,7 +53,6 @@ class Intake:
             findings = validate_landed_files(landed, self.ctx.rule_rows, self.ctx.registry, self.ctx.as_of)
             findings.write.mode("overwrite").parquet(f"{self.findings_path}/batch_id={batch_id}")
             new.select("path").distinct().write.mode("overwrite").parquet(f"{self.seen_path}/batch_id={batch_id}")
-            landed.release()
         finally:
             batch.unpersist()
 
