@@ -134,6 +134,18 @@ class FeedContext:
             )
         return out
 
+    def repeated_key_counts(self, files: DataFrame, repeated_rows: DataFrame) -> DataFrame:
+        """Per file: the number of rows of ``layout_duplicate_keys_rows`` for it (0 when
+        none), or NULL when its layout's key names a non-billing column."""
+        valid = [ks for ks in self._key_sets(files) if all(k in BILLING_COLUMNS for k in ks)]
+        ok = F.lit(False)
+        for ks in valid:
+            ok = ok | (F.col("key_columns") == F.array(*[F.lit(k) for k in ks]))
+        counts = repeated_rows.groupBy("path").agg(F.count(F.lit(1)).alias("_n"))
+        return files.select("path", ok.alias("_ok")).join(counts, "path", "left").select(
+            "path", F.when(F.col("_ok"), F.coalesce("_n", F.lit(0))).cast("long").alias("repeated_keys")
+        )
+
     def layout_duplicate_keys(self, files: DataFrame, rows: DataFrame | None = None) -> DataFrame:
         """Per file: repeated-key count over its layout's key columns; NULL when a key
         column is not a billing column."""

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from feedcheck.context import FeedContext
 from feedcheck.functions import rules as R
 from feedcheck.operators import catalog, keys, projections, queue, reports, validation
-from feedcheck.runtime import broadcast_if_small
+from feedcheck.runtime import broadcast_if_small, materialize
 from feedcheck.sinks.files import overwrite_table, path_exists, write_run_partition
 from feedcheck.sinks.status import StatusLog
 from feedcheck.tables import BILLING_COLUMNS
@@ -102,8 +102,7 @@ class FeedBatch:
         grouped = reports.group_findings(detail)
         grouped = self.spark.read.parquet(write_run_partition(grouped, f"{base}/grouped", run_id))
         repeated = ctx.layout_duplicate_keys_rows(sel, rows)
-        if repeated.limit(1).count() > 0:
-            write_run_partition(repeated, f"{base}/duplicate_keys", run_id)
+        repeated = self.spark.read.parquet(write_run_partition(repeated, f"{base}/duplicate_keys", run_id))
         report = reports.file_report(sel, reports.rule_summary(detail), reports.sample_findings(grouped))
         write_run_partition(report, f"{base}/file_report", run_id)
 
@@ -112,7 +111,7 @@ class FeedBatch:
         per_file = per_line.groupBy("path").agg(
             F.sum("_n").cast("long").alias("n_findings"), F.count(F.lit(1)).alias("bad_lines")
         )
-        rk = ctx.layout_duplicate_keys(sel, rows)
+        rk = ctx.repeated_key_counts(sel, repeated)
         summary = (
             sel.select("queue_id", "path", "layout_id")
             .join(n_lines, "path", "left")
@@ -178,7 +177,8 @@ class FeedBatch:
         )
         self.log.record(files, queue.LOADING, self.cfg.run_ts)
         lines = ctx.billing.join(broadcast_if_small(files.select("path")), "path", "left_semi")
-        lines = validation.distinct_lines(lines.select("path", "line_no", *BILLING_COLUMNS))
+        # The files' distinct lines feed the checks, the counts and the transform.
+        lines = materialize(validation.distinct_lines(lines.select("path", "line_no", *BILLING_COLUMNS)), "load-lines")
         checks = projections.enforce_required_columns(lines, files, specs)
         ok = checks.groupBy("path").agg(F.bool_and("ok").alias("ok"))
         counts = lines.groupBy("path").agg(F.count(F.lit(1)).alias("n_lines"))
