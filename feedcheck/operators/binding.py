@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedcheck.operators.filechecks import LandedFiles
-from feedcheck.runtime import broadcast_if_small
 from feedcheck.tables import BILLING_COLUMNS
 
 
@@ -37,7 +36,7 @@ def scan_delimited(landed: LandedFiles) -> DataFrame:
     """
     ok = landed.extension_ok().filter("extension_ok").select("path")
     hdr = landed.headers().join(ok, "path", "left_semi").select("path", F.col("header").alias("_header"))
-    d = landed.data_lines(True).join(broadcast_if_small(hdr), "path")
+    d = landed.data_lines(True).join(landed.per_file(hdr), "path")
     return _fields(d, F.get(F.col("_header"), F.col("position")))
 
 
@@ -59,7 +58,7 @@ def rename_by_position(landed: LandedFiles) -> DataFrame:
     exactly the layout's width, else ``_c<pos>`` for the whole file."""
     d = landed.data_lines(False)
     first = d.groupBy("path").agg(F.min_by("n_fields", "line_no").alias("_first_width"))
-    d = d.join(broadcast_if_small(first), "path").withColumn(
+    d = d.join(landed.per_file(first), "path").withColumn(
         "_use", F.col("_first_width") == F.size("header_columns")
     )
     d = d.withColumnRenamed("header_columns", "_cols")
@@ -74,7 +73,7 @@ def conform_by_name(landed: LandedFiles, columns: tuple[str, ...] = BILLING_COLU
     idx = landed.headers().select(
         "path", *[F.array_position("header", c).cast("int").alias(f"_i_{c}") for c in columns]
     )
-    d = landed.data_lines(True).join(broadcast_if_small(idx), "path")
+    d = landed.data_lines(True).join(landed.per_file(idx), "path")
     bound = [
         F.when(F.col(f"_i_{c}") > 0, F.get(F.col("fields"), F.col(f"_i_{c}") - 1)).alias(c) for c in columns
     ]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedcheck.runtime import broadcast_if_small, materialize
+from feedcheck.runtime import BROADCAST_MAX_ROWS, broadcast_if_small, materialize
 from feedcheck.sources import lines as L
 
 BAD_EXTENSION = "BAD_EXTENSION"
@@ -40,12 +40,18 @@ class LandedFiles:
         # Per-file encodings and the numbered, split lines feed every check of a run, so
         # they are computed once and written to the shared folder.
         self.encodings = materialize(L.file_encodings(lines), "encodings")
-        self.files = broadcast_if_small(
-            file_map.join(self.encodings.select("path", "detected"), "path")
-        )
+        files = file_map.join(self.encodings.select("path", "detected"), "path")
+        # One size check for every per-file table of the run (none has more rows).
+        self._small = files.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
+        self.files = self.per_file(files)
         self.parsed = materialize(L.parsed_lines(lines, self.encodings), "parsed-lines")
         self._headers: DataFrame | None = None
 
+    def per_file(self, df: DataFrame) -> DataFrame:
+        """``df`` (at most one row per file of the run) marked for broadcast when the
+        run's file list is small enough."""
+        return F.broadcast(df) if self._small else df
+
     def extension_ok(self) -> DataFrame:
         """path, value (suffix), extension_ok."""
         s = suffix(F.col("path"))
@@ -55,7 +61,7 @@ class LandedFiles:
         """Per file of a header layout: the first line's fields as ``header``."""
         if self._headers is None:
             first = self.parsed.filter(F.col("line_no") == 1).select("path", F.col("fields").alias("header"))
-            self._headers = broadcast_if_small(
+            self._headers = self.per_file(
                 self.files.filter("has_header").join(first, "path").select(
                     "path", "layout_id", "header_columns", "key_columns", "header", "extension"
                 )

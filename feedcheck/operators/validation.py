@@ -79,20 +79,27 @@ def validate_rows(
     as_of: dt.date = R.DEFAULT_AS_OF,
     min_date: dt.date = R.DEFAULT_MIN_DATE,
     present_col: str | None = None,
+    small_files: bool | None = None,
 ) -> DataFrame:
     """Findings of each row against its file's layout rules.
 
     ``rows`` has path, line_no and billing columns; ``files`` maps path to layout_id
     (one row per file, so it is broadcast when small). With ``present_col`` (an array
     column of the row naming the columns its file delivered), rules on other columns
-    are skipped. Returns one row per distinct (path, line_no, column_name, code).
+    are skipped. ``small_files`` states a size check already made on ``files``.
+    Returns one row per distinct (path, line_no, column_name, code).
     """
     window = DateWindow(min_date=min_date, as_of=as_of)
     reg = (registry or RuleRegistry(known_columns=tuple(rows.columns))).with_window(window)
     reg.known_columns = set(rows.columns)
     value_cols = [c for c in rows.columns if c not in ("path", "line_no", present_col)]
     checks = compile_rules(rule_rows, reg, columns=value_cols, present_col=present_col)
-    tagged = rows.join(broadcast_if_small(files.select("path", "layout_id")), "path")
+    file_layouts = files.select("path", "layout_id")
+    if small_files is None:
+        file_layouts = broadcast_if_small(file_layouts)
+    elif small_files:
+        file_layouts = F.broadcast(file_layouts)
+    tagged = rows.join(file_layouts, "path")
     return apply_checks(tagged, checks).select(*FINDINGS_COLUMNS)
 
 

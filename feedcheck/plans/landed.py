@@ -18,7 +18,6 @@ from feedcheck.functions import rules as R
 from feedcheck.functions.registry import RuleRegistry
 from feedcheck.operators import binding, catalog, filechecks, keys, queue, validation
 from feedcheck.operators.filechecks import LandedFiles
-from feedcheck.runtime import broadcast_if_small
 from feedcheck.tables import BILLING_COLUMNS, FINDINGS_COLUMNS
 
 def _file_finding(df: DataFrame, code: str, value=None, column=None, line=None) -> DataFrame:
@@ -42,7 +41,7 @@ def validate_landed_files(
     the bound data lines (rules on columns a file lacks are skipped)."""
     ext = landed.extension_ok()
     bad_ext = ext.filter(~F.col("extension_ok"))
-    good = broadcast_if_small(ext.filter("extension_ok").select("path"))
+    good = landed.per_file(ext.filter("extension_ok").select("path"))
 
     parts = [_file_finding(bad_ext, filechecks.BAD_EXTENSION, value=F.col("value"))]
     enc = filechecks.check_encoding(landed).filter(~F.col("ok")).join(good, "path", "left_semi")
@@ -53,13 +52,13 @@ def validate_landed_files(
     parts.append(_file_finding(cc, F.col("code"), value=F.col("n_fields").cast("string"), line=F.col("line_no")))
 
     hdr = landed.headers().select("path", F.col("header").alias("_present"))
-    by_name = binding.conform_by_name(landed).join(broadcast_if_small(hdr), "path")
+    by_name = binding.conform_by_name(landed).join(landed.per_file(hdr), "path")
     by_pos = binding.positional_rows(landed).join(
         landed.files.filter(~F.col("has_header")).select("path", F.col("header_columns").alias("_present")), "path"
     )
     rows = by_name.unionByName(by_pos).join(good, "path", "left_semi")
     row_findings = validation.validate_rows(
-        rows, landed.files, rule_rows, registry=registry, as_of=as_of, present_col="_present"
+        rows, landed.files, rule_rows, registry=registry, as_of=as_of, present_col="_present", small_files=landed._small
     )
     parts.append(row_findings)
     out = validation.stack_findings(*parts)
@@ -84,7 +83,7 @@ def check_delivery_structure(
         landed.encodings.select("path", "detected"), "path"
     )
     first = landed.parsed.filter(F.col("line_no") == 1).select("path", F.col("fields").alias("header"))
-    sel = sel.join(broadcast_if_small(first), "path", "left")
+    sel = sel.join(landed.per_file(first), "path", "left")
     suffix_ok = F.lower(filechecks.suffix(F.col("path"))) == F.col("extension")
     hdr = F.coalesce(F.col("header"), F.array().cast("array<string>"))
     missing = F.when(
@@ -109,7 +108,7 @@ def check_delivery_structure(
         if not all(k in BILLING_COLUMNS for k in ks):
             continue
         paths = base.filter(F.col("key_columns") == F.array(*[F.lit(k) for k in ks])).select("path").distinct()
-        rows = conformed.join(broadcast_if_small(paths), "path", "left_semi")
+        rows = conformed.join(landed.per_file(paths), "path", "left_semi")
         d = keys.duplicate_keys(rows, ks).groupBy("path").agg(F.count(F.lit(1)).alias("_rk"))
         d = paths.join(d, "path", "left").select(
             F.col("path").alias("_cpath"), F.array(*[F.lit(k) for k in ks]).alias("_ks"), F.coalesce("_rk", F.lit(0)).cast("long").alias("_rk")

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from feedcheck.operators import binding, projections
 from feedcheck.operators.filechecks import LandedFiles
