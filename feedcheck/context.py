@@ -16,7 +16,7 @@ from feedcheck.functions import rules as R
 from feedcheck.functions.registry import RuleRegistry
 from feedcheck.operators import catalog, keys, queue, reports, validation
 from feedcheck.operators.filechecks import LandedFiles
-from feedcheck.runtime import broadcast_if_small, materialize
+from feedcheck.runtime import BROADCAST_MAX_ROWS, broadcast_if_small, materialize
 from feedcheck.tables import BILLING_COLUMNS, Tables
 
 
@@ -54,6 +54,11 @@ class FeedContext:
         """Every registered path with its current layout."""
         return catalog.file_layouts(self.t.import_queue, self.resolved_layouts).persist()
 
+    @functools.cached_property
+    def small_files(self) -> bool:
+        """One size check on the file map, for every per-file table of the run."""
+        return self.file_map.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
+
     @functools.cached_property
     def latest_by_path(self) -> DataFrame:
         return queue.latest_registration(self.t.import_queue, by="path").persist()
@@ -77,6 +82,7 @@ class FeedContext:
             self.rule_rows,
             registry=self.registry,
             as_of=self.as_of,
+            small_files=self.small_files,
         )
 
     @functools.cached_property
