@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from feedcheck.context import FeedContext
 from feedcheck.functions import rules as R
 from feedcheck.operators import catalog, keys, projections, queue, reports, validation
-from feedcheck.runtime import broadcast_if_small, materialize
+from feedcheck.runtime import BROADCAST_MAX_ROWS, broadcast_if_small, materialize
 from feedcheck.sinks.files import overwrite_table, path_exists, write_run_partition
 from feedcheck.sinks.status import StatusLog
 from feedcheck.tables import BILLING_COLUMNS
@@ -67,6 +67,7 @@ class FeedBatch:
         self.cfg = cfg
         self.out = cfg.out_dir.rstrip("/")
         self.log = StatusLog(self.spark, f"{self.out}/status_events", cfg.pipeline, cfg.trigger)
+        self._small: bool | None = None
 
     # Selection ---------------------------------------------------------------
 
@@ -85,17 +86,32 @@ class FeedBatch:
         cols = ["queue_id", "path", "stored_name", "client", "file_type", "landed_ts", "layout_id", "key_columns"]
         path = f"{self.out}/selected/run_id={self.cfg.run_id}"
         sel.select(*cols).write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        selected = self.spark.read.parquet(path)
+        # One size check for every per-file table of the batch (none has more rows).
+        self._small = selected.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
+        return selected
+
+    def per_file(self, df: DataFrame) -> DataFrame:
+        """``df`` (at most one row per selected file) marked for broadcast when the batch
+        is small enough."""
+        if self._small is None:
+            return broadcast_if_small(df)
+        return F.broadcast(df) if self._small else df
 
     # Validation --------------------------------------------------------------
 
     def _validate(self, sel: DataFrame, run_id: str) -> DataFrame:
         ctx = self.ctx
-        files = broadcast_if_small(sel)
+        files = self.per_file(sel)
         rows = ctx.billing.join(files.select("path"), "path", "left_semi")
         rule_rows = validation.rules_in_play(ctx.resolved_rules, sel)
         findings = validation.validate_rows(
-            rows.select("path", "line_no", *BILLING_COLUMNS), sel, rule_rows, ctx.registry, self.cfg.as_of
+            rows.select("path", "line_no", *BILLING_COLUMNS),
+            sel,
+            rule_rows,
+            ctx.registry,
+            self.cfg.as_of,
+            small_files=self._small,
         )
         base = f"{self.out}/findings"
         detail = self.spark.read.parquet(write_run_partition(findings, f"{base}/detail", run_id))
@@ -176,7 +192,7 @@ class FeedBatch:
             .join(F.broadcast(specs.select("client", "file_type", "target_table")), ["client", "file_type"])
         )
         self.log.record(files, queue.LOADING, self.cfg.run_ts)
-        lines = ctx.billing.join(broadcast_if_small(files.select("path")), "path", "left_semi")
+        lines = ctx.billing.join(self.per_file(files.select("path")), "path", "left_semi")
         # The files' distinct lines feed the checks, the counts and the transform.
         lines = materialize(validation.distinct_lines(lines.select("path", "line_no", *BILLING_COLUMNS)), "load-lines")
         checks = projections.enforce_required_columns(lines, files, specs)
@@ -193,7 +209,7 @@ class FeedBatch:
         transformed = projections.sql_transform(self.spark, lines, files, specs)
         stamped = projections.empty_to_null(
             projections.add_audit_columns(transformed, files.select("path", "stored_name"), self.cfg.run_ts)
-        ).join(broadcast_if_small(files.select("path", "target_table")), "path")
+        ).join(self.per_file(files.select("path", "target_table")), "path")
         # Transform every file of the run in one job; each feed then reads its own partition.
         staged_rows = f"{self.out}/transformed/run_id={self.cfg.run_id}"
         stamped.write.mode("overwrite").partitionBy("target_table").parquet(staged_rows)
@@ -228,7 +244,7 @@ class FeedBatch:
             f"{self.out}/snapshots"
         )
         good = verdict.filter("ok")
-        to_load = stamped.join(broadcast_if_small(good.select("path")), "path", "left_semi")
+        to_load = stamped.join(self.per_file(good.select("path")), "path", "left_semi")
         staging = f"{self.out}/warehouse/staging"
         to_load.write.mode("overwrite").options(**dynamic).partitionBy("target_table").parquet(staging)
         feeds = good.select("target_table").distinct()
@@ -255,7 +271,7 @@ class FeedBatch:
                     feed_rows.join(latest_path, "path", "left_semi"),
                     f"{self.out}/snapshots/target_table={feed.target_table}",
                 )
-                to_load = feed_rows.join(broadcast_if_small(fv.filter("ok").select("path")), "path", "left_semi")
+                to_load = feed_rows.join(self.per_file(fv.filter("ok").select("path")), "path", "left_semi")
                 staged_load(
                     self.spark,
                     to_load,
