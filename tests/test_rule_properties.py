@@ -119,3 +119,22 @@ def test_findings_do_not_depend_on_partitioning(spark, parts):
     b = spark.read.parquet(data_dir("sf0.001") + "/billing_records.parquet")
     base = set(map(tuple, single.union_findings(b).collect()))
     assert set(map(tuple, single.union_findings(b.repartition(parts)).collect())) == base
+
+
+FIELD = st.one_of(
+    st.text(alphabet='ab ;"é', max_size=6).map(lambda s: '"' + s.replace('"', '""') + '"'),
+    st.text(alphabet="ab é1", max_size=6),
+)
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.lists(FIELD, min_size=1, max_size=6).map(";".join), min_size=50, max_size=150))
+def test_field_splitter_matches_csv_module(spark, lines):
+    import csv
+
+    from feedcheck.sources.lines import split_fields
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "i int, t string")
+    got = [list(r.f) for r in df.select("i", split_fields(F.col("t")).alias("f")).orderBy("i").collect()]
+    want = [next(csv.reader([t], delimiter=";", quotechar='"', doublequote=True)) if t else [""] for t in lines]
+    assert got == want
