@@ -20,6 +20,7 @@ from feedcheck.operators import binding, catalog, filechecks, keys, queue, valid
 from feedcheck.operators.filechecks import LandedFiles
 from feedcheck.tables import BILLING_COLUMNS, FINDINGS_COLUMNS
 
+
 def _file_finding(df: DataFrame, code: str, value=None, column=None, line=None) -> DataFrame:
     return df.select(
         "path",
