@@ -34,13 +34,13 @@ DEFAULT_MIN_DATE = dt.date(2022, 1, 1)
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
 
 # Brazilian notation: '.' groups thousands and ',' is the decimal mark.
-_INTEGER_SHAPE = r"^[\x00-\x20]*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]*)[\x00-\x20]*$"
+_INTEGER_SHAPE = r"^[\x00-\x20]*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]*)[\x00-\x20]*\z"
 _INTEGER_PARTS = r"^[\x00-\x20]*([+-]?)([0-9]*)"
 _DECIMAL_SHAPE = (
-    r"^[\x00-\x20]*([+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]{1,3})?)[\x00-\x20]*$"
+    r"^[\x00-\x20]*([+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]{1,3})?)[\x00-\x20]*\z"
 )
-_DAY_FIRST_SHAPE = r"^([0-9]{2})/([0-9]{2})/([0-9]{1,4})$"
-_DATE_TIME_SHAPE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+_DAY_FIRST_SHAPE = r"^([0-9]{2})/([0-9]{2})/([0-9]{1,4})\z"
+_DATE_TIME_SHAPE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 INT_MIN = -(2**31)
 INT_MAX = 2**31 - 1
@@ -79,7 +79,8 @@ def decimal_code(value: Column) -> Column:
     """NOT_DECIMAL unless the text reads as decimal(18,2), rounding half up."""
     text = brazilian_number(value)
     core = F.regexp_extract(text, _DECIMAL_SHAPE, 1)
-    ok = text.rlike(_DECIMAL_SHAPE) & core.try_cast("decimal(18,2)").isNotNull()
+    zero = core.rlike(r"^[+-]?[0.]+([eE]|\z)")  # whatever its exponent
+    ok = text.rlike(_DECIMAL_SHAPE) & (zero | core.try_cast("decimal(18,2)").isNotNull())
     return F.when(_present(value) & ~ok, F.lit(NOT_DECIMAL))
 
 

@@ -8,6 +8,8 @@ lines are needed. Files are tied to their current layout through the queue
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,22 +32,45 @@ def suffix(path: Column) -> Column:
 
 
 class LandedFiles:
-    """The raw lines of a landing area tied to layouts, with shared per-file facts.
+    """The raw lines of a landing area tied to layouts; each shared fact is made on first use.
 
     ``file_map`` is ``catalog.file_layouts`` (one row per registered path with a layout).
     """
 
     def __init__(self, lines: DataFrame, file_map: DataFrame):
         self.lines = lines
-        # Per-file encodings and the numbered, split lines feed every check of a run, so
-        # they are computed once and written to the shared folder.
-        self.encodings = materialize(L.file_encodings(lines), "encodings")
-        files = file_map.join(self.encodings.select("path", "detected"), "path")
-        # One size check for every per-file table of the run (none has more rows).
-        self._small = files.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
-        self.files = self.per_file(files)
-        self.parsed = materialize(L.parsed_lines(lines, self.encodings), "parsed-lines")
-        self._headers: DataFrame | None = None
+        self.file_map = file_map
+
+    @cached_property
+    def delivered(self) -> DataFrame:
+        """Layouts of the files that have lines; needs only the lines' paths."""
+        return self.file_map.join(self.lines.select("path").distinct(), "path", "left_semi")
+
+    @cached_property
+    def _small(self) -> bool:
+        """One size check for every per-file table of the run (none has more rows)."""
+        return self.delivered.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
+
+    @cached_property
+    def encodings(self) -> DataFrame:
+        """Detected encoding per file, written once."""
+        return materialize(L.file_encodings(self.lines), "encodings")
+
+    @cached_property
+    def files(self) -> DataFrame:
+        """Layouts with each file's detected encoding."""
+        return self.per_file(self.file_map.join(self.encodings.select("path", "detected"), "path"))
+
+    @cached_property
+    def parsed(self) -> DataFrame:
+        """All lines numbered and split, written once."""
+        return materialize(L.parsed_lines(self.lines, self.encodings), "parsed-lines")
+
+    @cached_property
+    def first_lines(self) -> DataFrame:
+        """``path`` and ``header``, the fields of each file's first line."""
+        first = self.lines.filter(F.col("byte_offset") == 0).join(self.per_file(self.encodings.select("path", "utf8")), "path")
+        return first.select("path", L.split_fields(L.decode_line(F.col("raw"), F.col("utf8"), F.lit(True))).alias("header"))
 
     def per_file(self, df: DataFrame) -> DataFrame:
         """``df`` (at most one row per file of the run) marked for broadcast when the
@@ -55,18 +80,12 @@ class LandedFiles:
     def extension_ok(self) -> DataFrame:
         """path, value (suffix), extension_ok."""
         s = suffix(F.col("path"))
-        return self.files.select("path", s.alias("value"), (F.lower(s) == F.col("extension")).alias("extension_ok"))
+        return self.delivered.select("path", s.alias("value"), (F.lower(s) == F.col("extension")).alias("extension_ok"))
 
     def headers(self) -> DataFrame:
         """Per file of a header layout: the first line's fields as ``header``."""
-        if self._headers is None:
-            first = self.parsed.filter(F.col("line_no") == 1).select("path", F.col("fields").alias("header"))
-            self._headers = self.per_file(
-                self.files.filter("has_header").join(first, "path").select(
-                    "path", "layout_id", "header_columns", "key_columns", "header", "extension"
-                )
-            )
-        return self._headers
+        columns = ["path", "layout_id", "header_columns", "key_columns", "header", "extension"]
+        return self.per_file(self.delivered.filter("has_header").join(self.first_lines, "path").select(*columns))
 
     def data_lines(self, has_header: bool) -> DataFrame:
         """Non-blank data lines of files whose layout has (or lacks) a header."""

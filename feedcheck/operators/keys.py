@@ -89,7 +89,8 @@ def merge_source(rows: DataFrame, files: DataFrame) -> DataFrame:
 def upsert(spark, source: DataFrame, target_path: str, staging_path: str) -> DataFrame:
     """Merge ``source`` into the Parquet table at ``target_path``, latest delivery winning.
 
-    The table is partitioned by feed. Only feeds present in ``source`` are read and
+    The table is partitioned by feed and read with its own types, so that names made of
+    digits stay text. Only feeds present in ``source`` are read and
     rewritten (dynamic partition overwrite). The merged feeds are first written to
     ``staging_path`` so the target is never read and overwritten by one job.
     Merging the same source twice leaves the table unchanged.
@@ -97,20 +98,20 @@ def upsert(spark, source: DataFrame, target_path: str, staging_path: str) -> Dat
     keep = [*MERGE_KEY, "path", "line_no", *MERGE_VALUES, "queue_id"]
     combined = source.select(*keep)
     if path_exists(spark, target_path):
-        existing = spark.read.parquet(target_path).select(*keep)
+        existing = spark.read.schema(combined.schema).parquet(target_path).select(*keep)
         feeds = source.select("client", "file_type").distinct()
         existing = existing.join(F.broadcast(feeds), ["client", "file_type"], "left_semi")
         combined = combined.unionByName(existing)
     merged = latest_per_key(combined, MERGE_KEY, MERGE_ORDER, keep)
     merged.write.mode("overwrite").parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
+    staged = spark.read.schema(merged.schema).parquet(staging_path)
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("client", "file_type")
         .parquet(target_path)
     )
-    return spark.read.parquet(target_path)
+    return spark.read.schema(merged.schema).parquet(target_path)
 
 
 # Reference SQL (DuckDB) over billing_records, used as test oracles. IS NOT DISTINCT

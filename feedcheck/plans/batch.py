@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,19 +48,6 @@ def final_table(target_table: str, schema: str = FINAL_SCHEMA) -> str:
     return f"{schema}.{target_table.split('.', 1)[-1]}"
 
 
-def staged_load(spark, rows: DataFrame, staging_path: str, final_path: str, fmt: str = "parquet") -> int:
-    """Clear staging, fill it with ``rows``, then append staging to the final table.
-
-    Each step runs only if the previous one succeeded (an exception stops the chain).
-    Returns the number of rows moved.
-    """
-    overwrite_table(rows, staging_path, fmt)
-    staged = spark.read.format(fmt).load(staging_path)
-    n = staged.count()
-    staged.write.mode("append").format(fmt).option("mergeSchema", "true").save(final_path)
-    return n
-
-
 class FeedBatch:
     def __init__(self, ctx: FeedContext, cfg: BatchConfig):
         self.ctx = ctx
@@ -206,20 +194,35 @@ class FeedBatch:
         verdict = self.spark.read.parquet(
             write_run_partition(verdict, f"{self.out}/load_checks", self.cfg.run_id)
         )
-        transformed = projections.sql_transform(self.spark, lines, files, specs)
+        failures: dict = {}
+        transformed = projections.sql_transform(self.spark, lines, files, specs, failures)
         stamped = projections.empty_to_null(
             projections.add_audit_columns(transformed, files.select("path", "stored_name"), self.cfg.run_ts)
-        ).join(self.per_file(files.select("path", "target_table")), "path")
-        # Transform every file of the run in one job; each feed then reads its own partition.
-        staged_rows = f"{self.out}/transformed/run_id={self.cfg.run_id}"
-        stamped.write.mode("overwrite").partitionBy("target_table").parquet(staged_rows)
-        stamped = self.spark.read.parquet(staged_rows)
+        ).join(self.per_file(files.select("path", "queue_id", "target_table")), "path")
+        results = []
+        for (client, file_type), reason in failures.items():
+            feed = (F.col("client") == client) & (F.col("file_type") == file_type)
+            results.append(self._refused(verdict.filter(feed), reason))
+            verdict = verdict.filter(~feed)
         try:
-            out = self._load_all_feeds(verdict, stamped)
+            results.append(self._load_feeds(verdict, stamped))
         except Exception:
-            out = self._load_feed_by_feed(verdict, stamped)
+            # One feed's rows failed: every feed on its own. Feeds are catalogue rows, and
+            # what has been written already is replaced, not repeated.
+            for feed in verdict.select("target_table").distinct().collect():
+                own = F.col("target_table") == feed.target_table
+                try:
+                    results.append(self._load_feeds(verdict.filter(own), stamped.filter(own)))
+                except Exception as error:
+                    results.append(self._refused(verdict.filter(own), str(error).strip().splitlines()[0]))
+        out = functools.reduce(DataFrame.unionByName, results)
         return self.spark.read.parquet(write_run_partition(out, f"{self.out}/loads", self.cfg.run_id))
 
+    def _refused(self, verdict: DataFrame, reason: str) -> DataFrame:
+        """Set files to ERROR and keep the reason."""
+        self.log.record(verdict, queue.ERROR, self.cfg.run_ts, reason)
+        return self._results(verdict, loaded=False)
+
     def _results(self, verdict: DataFrame, loaded: bool) -> DataFrame:
         ok = F.col("ok") if loaded else F.lit(False)
         return verdict.select(
@@ -230,67 +233,33 @@ class FeedBatch:
             F.when(ok, F.lit(queue.DONE)).otherwise(F.lit(queue.ERROR)).alias("status"),
         )
 
-    def _load_all_feeds(self, verdict: DataFrame, stamped: DataFrame) -> DataFrame:
-        """All feeds in one job per step; the tables are partitioned by target table.
+    def _load_feeds(self, verdict: DataFrame, stamped: DataFrame) -> DataFrame:
+        """Snapshot, stage and load the feeds in ``verdict``, one job per step.
 
-        Snapshots and staging are replaced partition by partition (dynamic overwrite),
-        and only the staging partitions of feeds with loadable files this run are
-        appended to the final tables.
+        Snapshots and staging are replaced feed by feed; staging is also cleared for feeds
+        that have nothing to load. The final table keeps each delivery's rows in a partition
+        of their own, so that loading a delivery again replaces its rows.
         """
+        replace = {"partitionOverwriteMode": "dynamic"}
+        staging = f"{self.out}/warehouse/staging"
         latest = verdict.groupBy("target_table").agg(F.max_by("path", "queue_id").alias("path"))
-        snapshot = stamped.join(F.broadcast(latest), ["target_table", "path"], "left_semi")
-        dynamic = {"partitionOverwriteMode": "dynamic"}
-        snapshot.write.mode("overwrite").options(**dynamic).partitionBy("target_table").parquet(
-            f"{self.out}/snapshots"
-        )
+        snapshot = stamped.join(self.per_file(latest), ["target_table", "path"], "left_semi")
+        snapshot.write.mode("overwrite").options(**replace).partitionBy("target_table").parquet(f"{self.out}/snapshots")
         good = verdict.filter("ok")
-        to_load = stamped.join(self.per_file(good.select("path")), "path", "left_semi")
-        staging = f"{self.out}/warehouse/staging"
-        to_load.write.mode("overwrite").options(**dynamic).partitionBy("target_table").parquet(staging)
+        to_load = stamped.join(self.per_file(good.select("queue_id")), "queue_id", "left_semi")
+        to_load.write.mode("overwrite").options(**replace).partitionBy("target_table").parquet(staging)
         feeds = good.select("target_table").distinct()
-        staged = self.spark.read.parquet(staging).join(F.broadcast(feeds), "target_table", "left_semi")
+        for feed in verdict.select("target_table").distinct().exceptAll(feeds).collect():
+            overwrite_table(to_load.limit(0).drop("target_table"), f"{staging}/target_table={feed.target_table}")
+        staged = self.spark.read.schema(to_load.schema).parquet(staging).join(self.per_file(feeds), "target_table", "left_semi")
         final = F.concat(F.lit(FINAL_SCHEMA + "."), F.substring_index("target_table", ".", -1))
-        staged.withColumn("final_table", final).drop("target_table").write.mode("append").option(
-            "mergeSchema", "true"
-        ).partitionBy("final_table").parquet(f"{self.out}/warehouse/final")
+        staged.withColumn("final_table", final).drop("target_table").write.mode("overwrite").options(**replace).partitionBy(
+            "final_table", "queue_id"
+        ).parquet(f"{self.out}/warehouse/final")
         self.log.record(good, queue.DONE, self.cfg.run_ts)
-        self.log.record(verdict.filter("not ok"), queue.ERROR, self.cfg.run_ts)
+        self.log.record(verdict.filter("not ok"), queue.ERROR, self.cfg.run_ts, "required columns are missing or empty")
         return self._results(verdict, loaded=True)
 
-    def _load_feed_by_feed(self, verdict: DataFrame, stamped: DataFrame) -> DataFrame:
-        """Isolating fallback: each feed on its own, so one failing feed goes to ERROR
-        while the others load."""
-        results = []
-        # Feeds are catalogue rows, so this loop is bounded.
-        for feed in verdict.select("target_table").distinct().collect():
-            fv = verdict.filter(F.col("target_table") == F.lit(feed.target_table))
-            try:
-                feed_rows = stamped.filter(F.col("target_table") == F.lit(feed.target_table)).drop("target_table")
-                latest_path = fv.orderBy(F.col("queue_id").desc()).select("path").limit(1)
-                overwrite_table(
-                    feed_rows.join(latest_path, "path", "left_semi"),
-                    f"{self.out}/snapshots/target_table={feed.target_table}",
-                )
-                to_load = feed_rows.join(self.per_file(fv.filter("ok").select("path")), "path", "left_semi")
-                staged_load(
-                    self.spark,
-                    to_load,
-                    f"{self.out}/warehouse/staging/target_table={feed.target_table}",
-                    f"{self.out}/warehouse/final/final_table={final_table(feed.target_table)}",
-                )
-                self.log.record(fv.filter("ok"), queue.DONE, self.cfg.run_ts)
-                self.log.record(fv.filter("not ok"), queue.ERROR, self.cfg.run_ts)
-                results.append(self._results(fv, loaded=True))
-            except Exception:
-                self.log.record(fv, queue.ERROR, self.cfg.run_ts)
-                results.append(self._results(fv, loaded=False))
-        if not results:
-            return verdict.limit(0).transform(lambda v: self._results(v, loaded=False))
-        out = results[0]
-        for r in results[1:]:
-            out = out.unionByName(r)
-        return out
-
     # Whole batch -------------------------------------------------------------
 
     def run(self) -> DataFrame:

@@ -83,8 +83,7 @@ def check_delivery_structure(
     sel = pend.join(F.broadcast(cur), ["client", "file_type"]).join(
         landed.encodings.select("path", "detected"), "path"
     )
-    first = landed.parsed.filter(F.col("line_no") == 1).select("path", F.col("fields").alias("header"))
-    sel = sel.join(landed.per_file(first), "path", "left")
+    sel = sel.join(landed.per_file(landed.first_lines), "path", "left")
     suffix_ok = F.lower(filechecks.suffix(F.col("path"))) == F.col("extension")
     hdr = F.coalesce(F.col("header"), F.array().cast("array<string>"))
     missing = F.when(

@@ -1,7 +1,7 @@
 """Append-only status events for queue rows, and the queue's effective state.
 
 The import queue is an input the pipeline does not rewrite. Each processing step
-appends an event (file_id = queue_id, seq, status, event_ts, pipeline, trigger); the
+appends an event (file_id = queue_id, seq, status, event_ts, pipeline, trigger, error); the
 latest event per file overrides the queue's own status. This is what makes a batch
 restartable: a file whose latest event is DONE or ERROR is not picked again.
 """
@@ -24,6 +24,7 @@ EVENT_SCHEMA = T.StructType(
         T.StructField("event_ts", T.TimestampNTZType()),
         T.StructField("pipeline", T.StringType()),
         T.StructField("trigger", T.StringType()),
+        T.StructField("error", T.StringType()),
     ]
 )
 FINISHED = ("DONE", "ERROR")
@@ -44,8 +45,8 @@ class StatusLog:
         self._seq += 1
         return int(dt.datetime.now(dt.timezone.utc).timestamp() * 1_000_000) * 100 + self._seq % 100
 
-    def record(self, file_ids: DataFrame, status: str, at: dt.datetime | None = None) -> None:
-        """Append one event with ``status`` for every ``queue_id`` in ``file_ids``."""
+    def record(self, file_ids: DataFrame, status: str, at: dt.datetime | None = None, error: str | None = None) -> None:
+        """Append one event with ``status`` for every ``queue_id`` in ``file_ids``; ``error`` says why."""
         at = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         seq = self._next_seq()
         events = file_ids.select(
@@ -55,12 +56,13 @@ class StatusLog:
             F.expr(f"TIMESTAMP_NTZ'{at:%Y-%m-%d %H:%M:%S.%f}'").alias("event_ts"),
             F.lit(self.pipeline).alias("pipeline"),
             F.lit(self.trigger).alias("trigger"),
+            F.lit(error).cast("string").alias("error"),
         )
         events.write.mode("append").parquet(self.path)
 
     def events(self) -> DataFrame:
         if path_exists(self.spark, self.path):
-            return self.spark.read.parquet(self.path)
+            return self.spark.read.schema(EVENT_SCHEMA).parquet(self.path)
         return self.spark.createDataFrame([], EVENT_SCHEMA)
 
     def latest(self) -> DataFrame:

@@ -13,7 +13,7 @@ produced by a line-splitting reader. Everything here is built-in Spark expressio
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedcheck.runtime import broadcast_if_small
@@ -44,12 +44,8 @@ _LATIN1_HIGH, _CP1252_HIGH = _cp1252_high()
 
 # One field after a ';' (one is prepended to the line): a quoted field that ends at a
 # separator or the end of the line, or else everything up to the next ';'.
-_FIELD = r';("(?:[^"]|"")*"(?=;|\z)|[^;]*)'
-
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a raw-lines table (path, byte_offset, raw) from Parquet."""
-    return spark.read.parquet(path).select("path", "byte_offset", "raw")
+# Possessive repeats keep the matcher from recursing, however long the field is.
+_FIELD = r';("[^"]*+(?:""[^"]*+)*+"(?=;|\z)|[^;]*+)'
 
 
 def number_lines(lines: DataFrame, block_bytes: int = LINE_BLOCK_BYTES) -> DataFrame:

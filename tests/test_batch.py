@@ -54,6 +54,42 @@ def test_batch_loads_and_reruns_select_nothing(spark, loadable):
 
     again = FeedBatch(FeedContext(spark, loadable), BatchConfig(out_dir=out, run_id="r2", run_ts=cfg.run_ts))
     assert again.selected().count() == 0
+    assert again.run().count() == 0
+
+
+def test_a_failure_after_loading_leaves_each_row_once(spark, loadable, monkeypatch):
+    out = tempfile.mkdtemp(prefix="batch-")
+    batch = FeedBatch(FeedContext(spark, loadable), BatchConfig(out_dir=out, run_id="r1", run_ts=dt.datetime(2025, 1, 2)))
+    record, failed = batch.log.record, []
+
+    def fail_once(files, status, *more):
+        if status == "DONE" and not failed:
+            failed.append(status)
+            raise OSError("made up for the test")
+        record(files, status, *more)
+
+    monkeypatch.setattr(batch.log, "record", fail_once)
+    loaded = sum(r.rows_loaded for r in batch.run().collect())
+    assert failed and spark.read.parquet(os.path.join(out, "warehouse", "final")).count() == loaded > 0
+
+
+def test_a_feed_with_wrong_sql_fails_alone(spark, loadable):
+    ctx = FeedContext(spark, loadable)
+    specs = ctx.t.load_specs
+    good = FeedBatch(ctx, BatchConfig(out_dir=tempfile.mkdtemp(prefix="batch-"), run_id="r1", run_ts=dt.datetime(2025, 1, 2)))
+    want = {r.queue_id: r for r in good.run().collect()}
+    loads = spark.read.parquet(f"{good.out}/loads").where("rows_loaded > 0")
+    bad = loads.select("target_table").first().target_table
+    wrong = F.when(F.col("target_table") == bad, F.lit("SELECT no_such_column FROM viewdelta")).otherwise(F.col("transform_sql"))
+    ctx.t.load_specs = specs.withColumn("transform_sql", wrong)
+    batch = FeedBatch(ctx, BatchConfig(out_dir=tempfile.mkdtemp(prefix="batch-"), run_id="r1", run_ts=dt.datetime(2025, 1, 2)))
+    got = {r.queue_id: r for r in batch.run().collect()}
+    ctx.t.load_specs = specs
+    hit = {r.queue_id for r in spark.read.parquet(f"{batch.out}/loads").where(F.col("target_table") == bad).collect()}
+    assert hit and all(got[q].final_status == "ERROR" for q in hit)
+    assert {q: r for q, r in got.items() if q not in hit} == {q: r for q, r in want.items() if q not in hit}
+    reasons = spark.read.parquet(f"{batch.out}/status_events").where("status = 'ERROR' and error like '%no_such_column%'")
+    assert {r.file_id for r in reasons.collect()} == hit
 
 
 def test_findings_are_written_under_the_run(spark, loadable):

@@ -2,6 +2,8 @@
 
 import tempfile
 
+from pyspark.sql import functions as F
+
 from feedcheck.operators import keys
 
 COLS = "client string, file_type string, invoice_id string, item_no string, path string, line_no long, " \
@@ -38,3 +40,11 @@ def test_same_key_twice_in_one_file_keeps_the_last_line(spark):
     billing = rows.drop("client", "file_type", "queue_id")
     src = keys.merge_source(billing, files).collect()
     assert len(src) == 1 and src[0].amount == "5,00" and src[0].line_no == 3
+
+
+def test_client_names_made_of_digits_stay_text(spark):
+    base = tempfile.mkdtemp(prefix="merge-")
+    rows = delivery(spark, "a.csv", 10, [("1", "1", "1,00"), ("2", "1", "2,00")]).withColumn("client", F.lit("007"))
+    for n in range(3):
+        out = keys.upsert(spark, rows, f"{base}/target", f"{base}/s{n}")
+    assert [(r.client, r.invoice_id) for r in out.orderBy("invoice_id").collect()] == [("007", "1"), ("007", "2")]

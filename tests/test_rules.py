@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from feedcheck.functions import rules as R
 from feedcheck.operators import rules as single
+from feedcheck.operators.projections import parse_timestamp
 
 
 def codes(spark, values, build):
@@ -24,8 +25,8 @@ def test_integer(spark):
     assert got[-2:] == [None, None]
 
 
-DECIMAL_PASS = ["1.234,565", ",5", "1e3", "1234.56", "9.999.999.999.999.999,99", " 5 ", "-0,001", "1E-5"]
-DECIMAL_FAIL = ["R$ 1,00", "10-", "NaN", "1_000", ",", "99.999.999.999.999.999", "9999999999999999,995", "1e1234"]
+DECIMAL_PASS = ["1.234,565", ",5", "1e3", "1234.56", "9.999.999.999.999.999,99", " 5 ", "-0,001", "1E-5", "0e40", "-0,00e99"]
+DECIMAL_FAIL = ["R$ 1,00", "10-", "NaN", "1_000", ",", "99.999.999.999.999.999", "9999999999999999,995", "1e1234", "1,00\u2028", "1,00\u0085"]
 
 
 def test_decimal(spark):
@@ -41,6 +42,13 @@ def test_day_first_dates(spark):
     assert codes(spark, values, lambda v: R.date_code(v, R.DAY_FIRST)) == want
 
 
+def test_line_breaks_are_not_trimmed(spark):
+    values = ["06/03/2024\n", "06/03/2024\r", "06/03/2024\u0085"]
+    assert codes(spark, values, lambda c: R.date_code(c, R.DAY_FIRST)) == [R.BAD_DATE] * 3
+    assert codes(spark, ["2024-03-06 10:00:00\n"], lambda c: R.date_code(c, R.DATE_TIME)) == [R.BAD_DATE]
+    assert codes(spark, ["2024-03-06 10:00:00\r", "2024-03-06 10:00:00.5\n"], parse_timestamp) == [None, None]
+
+
 def test_date_time(spark):
     values = ["2024-03-06 10:00:00", "2024-03-06", "2024-03-06 10:00:00.5", "2024-03-06 24:00:00",
               "2024-03-06T10:00:00", "2021-12-31 23:59:59", "2024-02-30 10:00:00"]
