@@ -18,6 +18,7 @@ BANDS, ROWS = 32, 4
 SKETCH_WORDS = 8  # of 64 bits
 LONGEST_WORD = 64  # bytes; longer words are replaced by a digest of themselves
 CHUNK_WORDS = 16_384
+BLOCK = 128  # shingle sets in a list
 
 _random = np.random.default_rng(20_011)
 _BYTES = _random.integers(1, 2**63, 256, np.uint64) | np.uint64(1)
@@ -106,11 +107,6 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _odd() -> Column:
-    """Odd bits in the XOR of two sketches."""
-    return sum((F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
-
-
 def _likely(percent: int) -> Column:
     """Whether two odd sketches allow a similarity of ``percent``, with a wide margin.
 
@@ -123,7 +119,8 @@ def _likely(percent: int) -> Column:
     differing = 2 * samples * min(1.0, 1 - s + 5 * (s * (1 - s) / samples) ** 0.5)
     share = (1 - (1 - 2 / bits) ** differing) / 2
     limit = bits * share + 2 * (bits * share * (1 - share)) ** 0.5
-    return _odd() <= int(limit)
+    odd = sum((F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    return odd <= int(limit)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -137,26 +134,53 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * F.col("shared") >= percent * (F.col("total") - F.col("shared"))).select("a", "b")
 
 
-def _between(entries: DataFrame, sketches: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Likely pairs of bucket mates in different components, one of them outside the main one.
+def _open_blocks(entries: DataFrame, groups: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lists of documents that share band buckets with other components, and which lists to compare.
 
-    Returns ``doc`` (outside), ``other_component``, the pair ``a < b`` and its ``odd`` bits.
+    Only buckets that still hold several components count. A document's home is the least
+    pivot of its buckets, so that bucket mates mostly share a home; homes are dealt into lists
+    of about BLOCK documents with their components and shingle sets.
     """
     bucket = ["band", "key"]
-    members = entries.select(*bucket, "doc").join(groups.withColumnRenamed("node", "doc"), "doc", "left")
+    members = entries.where("n > 2").select(*bucket, "doc", "p").join(groups, "doc", "left")
     members = members.withColumn("component", F.coalesce("component", "doc"))
-    sizes = members.groupBy(*bucket, "component").agg(F.count("*").alias("n"))
-    mixed = sizes.groupBy(bucket).agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts"))
-    members = members.join(mixed.where("parts > 1").drop("parts"), bucket).join(sketches, "doc")
-    members = materialize(members, "mixed")
-    one = members.where("component <> main").select(*bucket, F.col("doc"), F.col("component"), F.col("sketch").alias("sketch_a"))
-    two = members.select(
-        *bucket, F.col("doc").alias("other"), F.col("component").alias("other_component"), F.col("sketch").alias("sketch_b")
-    )
-    pairs = one.join(two, bucket).where((F.col("component") != F.col("other_component")) & _likely(percent))
-    return pairs.select(
-        "doc", "other_component", F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b"), _odd().alias("odd")
+    mixed = members.groupBy(bucket).agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    members = materialize(members.join(mixed.select(bucket), bucket, "left_semi"), "members")
+    homes = members.groupBy("doc", "component").agg(F.min("p").alias("home"))
+    sizes = homes.groupBy("home").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    block = F.struct("home", F.pmod(F.xxhash64("doc"), "blocks").alias("part")).alias("block")
+    homes = materialize(homes.join(sizes, "home").select("doc", "component", block), "homes")
+    lists = homes.join(sets.withColumnRenamed("doc_id", "doc"), "doc").groupBy("block").agg(
+        F.collect_list(F.struct("doc", "component", "hashes")).alias("members")
     )
+    held = members.join(homes.select("doc", "block"), "doc").select(*bucket, "block").distinct()
+    pairs = held.withColumnRenamed("block", "one").join(held.withColumnRenamed("block", "two"), bucket).where("one <= two")
+    return lists, pairs.select("one", "two").distinct()
+
+
+def _block_links(percent: int):
+    """Links between documents of two lists, one for each document and other component."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for row in range(batch.num_rows):
+                docs, parts, sets = batch.column("members")[row].values.flatten()
+                docs, parts, sizes = docs.to_numpy(), parts.to_numpy(), np.diff(sets.offsets.to_numpy())
+                order = np.argsort(values := sets.flatten().to_numpy(), kind="stable")
+                values, owner = values[order], np.repeat(np.arange(len(sizes)), sizes)[order]
+                others, own_parts, own_sets = batch.column("others")[row].values.flatten()
+                for doc, part, own in zip(others.to_pylist(), own_parts.to_pylist(), own_sets, strict=True):
+                    own = own.values.to_numpy()
+                    low, high = np.searchsorted(values, own), np.searchsorted(values, own, side="right")
+                    width = high - low
+                    at = np.arange(width.sum()) + np.repeat(low - np.cumsum(width) + width, width)
+                    shared = np.bincount(owner[at], minlength=len(sizes))
+                    linked = np.flatnonzero((100 * shared >= percent * (sizes + len(own) - shared)) & (parts != part))
+                    found += [(doc, docs[i]) for i in linked[np.unique(parts[linked], return_index=True)[1]]]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*found, strict=True) if found else ([], []))], names=["a", "b"])
+
+    return run
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -171,11 +195,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     Equal sets are represented by one document, so copies cost nothing further. In each band
     bucket every document is compared with two pivots; each comparison passes the odd
-    sketches first and is confirmed on the full sets. Only buckets that still hold several
-    components are looked at again, and there only documents outside the bucket's main
-    component are compared with the others: first the most alike document of each other
-    component, then whatever is left. No link that the bands have found can be lost, and
-    large groups never form all their pairs.
+    sketches first and is confirmed on the full sets. Documents whose buckets still hold
+    several components are dealt into short lists; lists that share a bucket are compared
+    exactly and give one link for each document and other component. So no link between
+    bucket mates is lost, and large groups never turn into rows of pairs.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     found = materialize(
@@ -199,19 +222,16 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     used = entries.select(F.col("doc").alias("doc_id")).distinct()
     sets = materialize(docs.join(used, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, hashes array<long>"), "shingles")
     links = materialize(_confirmed(pairs, sets, percent), "links")
-    known, groups = pairs, components(links)
-    for best_only in (True, False):
-        left = _between(entries, sketches, groups, percent).join(known, ["a", "b"], "left_anti")
-        if best_only:
-            best = F.min(F.struct("odd", "a", "b"))
-            left = left.groupBy("doc", "other_component").agg(best.alias("best")).select("best.a", "best.b")
-        left = materialize(left.select("a", "b").distinct(), "pairs")
-        if left.isEmpty():
-            break
-        known = known.unionByName(left)
-        stars = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        groups = components(stars.unionByName(_confirmed(left, sets, percent)))
-    groups = groups.withColumnRenamed("node", "doc")
+    groups = components(links).select(F.col("node").alias("doc"), "component")
+    lists, open_pairs = _open_blocks(entries, groups, sets)
+    open_pairs = materialize(open_pairs, "open-pairs")
+    if not open_pairs.isEmpty():
+        lists = materialize(lists, "lists")
+        one = open_pairs.join(lists.select(F.col("block").alias("one"), "members"), "one")
+        both = one.join(lists.select(F.col("block").alias("two"), F.col("members").alias("others")), "two")
+        stars = groups.select(F.col("doc").alias("a"), F.col("component").alias("b"))
+        groups = components(stars.unionByName(both.select("members", "others").mapInArrow(_block_links(percent), "a long, b long")))
+        groups = groups.select(F.col("node").alias("doc"), "component")
     of_class = classes.join(groups, "doc", "left").select("digest", F.coalesce("component", "doc").alias("component"))
     joined = found.select("doc_id", "n_shingles", "digest").join(of_class, "digest", "left")
     component = F.coalesce("component", "doc_id")
