@@ -161,6 +161,7 @@ def extract_text(pages: DataFrame, loose_share: float = 0.1, article_share: floa
     least = F.greatest(F.lit(least_pages), F.col("pages") * F.when(F.col("marked"), article_share).otherwise(loose_share))
     template = recurring.where(F.col("n") >= least_pages).join(sizes, "host").where(F.col("n") >= least).select("host", "node", "marked")
     removed = seen.join(template, ["host", "node", "marked"]).groupBy("page_id").agg(F.collect_set("node").alias("removed"))
+    removed = materialize(removed, "removed")  # often small enough that the texts need not move
     kept = F.filter("blocks", lambda b: F.col("removed").isNull() | ~F.arrays_overlap(b["nodes"], F.col("removed")))
     text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n")
     return found.join(removed, "page_id", "left").select("page_id", "url", text.alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))
