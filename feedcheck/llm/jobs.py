@@ -75,7 +75,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of each document under a model of trusted documents, and the verdict."""
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
-    model = quality.train(docs.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi"))
+    model = quality.train(docs, labels.where("quality = 1").select("doc_id"))
     return quality.score(docs, model)
 
 

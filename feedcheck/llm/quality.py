@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedcheck.llm.kneser_ney import GAP, Model, learn
+from feedcheck.runtime import materialize
 
 ORDER = 3
+STEADY = 10  # words of usual text added to each document
 LOWER, UPPER, DIGIT, POINT, SYMBOL = 1, 2, 4, 8, 16
 
 _KINDS = np.full(0x110000, SYMBOL, np.uint8)
@@ -71,26 +73,32 @@ class QualityModel:
     limits: np.ndarray
 
 
-def train(trusted: DataFrame, quantile: float = 0.995, margin: float = 0.75) -> QualityModel:
-    """Learn how trusted texts (``text``, ``lang``) are written, language by language.
+def train(docs: DataFrame, trusted: DataFrame | None = None, quantile: float = 0.995, margin: float = 0.75) -> QualityModel:
+    """Learn how trusted texts are written, language by language.
 
-    The limit of a language is the given quantile of its own trusted texts' cross-entropy
-    plus ``margin``. Texts without a language form one of their own.
+    ``docs`` has ``doc_id``, ``text`` and ``lang``; ``trusted`` names the documents to learn
+    from by ``doc_id`` (all, if it is not given). The limit of a language is the given quantile
+    of its trusted texts' cross-entropy plus ``margin``. Texts without a language form one of
+    their own. Texts are joined with ``trusted`` once; later only their scores are.
     """
-    trusted = trusted.select("text", F.coalesce("lang", F.lit("")).alias("lang"), F.lit(0).cast("long").alias("doc_id"))
-    models = learn(trusted, "lang", ORDER, word_kinds)
+    docs = docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"))
+    chosen = docs if trusted is None else docs.join(trusted, "doc_id", "left_semi")
+    models = learn(chosen, "lang", ORDER, word_kinds)
     size = len(models.labels)
     model = QualityModel(models, np.zeros(size), np.full(size, np.inf))
-    scored = score(trusted, model)
-    mean = {r.lang: r.mean for r in scored.groupBy("lang").agg(F.avg("entropy").alias("mean")).collect()}
-    model.typical = np.array([mean[name] for name in models.labels])
-    limits = score(trusted, model).groupBy("lang").agg(F.percentile_approx("entropy", quantile, 10_000).alias("limit"))
-    for r in limits.collect():
-        model.limits[models.labels.index(r.lang)] = r.limit + margin
+    scored = materialize(score(docs, model).select("doc_id", "lang", "n_words", "entropy"), "scores")
+    scored = scored if trusted is None else scored.join(trusted, "doc_id", "left_semi")
+    usual = scored.groupBy("lang").agg(F.avg("entropy").alias("usual"))
+    steadied = F.col("entropy") + F.col("usual") * STEADY / (F.col("n_words") + STEADY)
+    limits = scored.join(usual, "lang").groupBy("lang", "usual").agg(F.percentile_approx(steadied, quantile, 10_000).alias("limit"))
+    for r in limits.where("limit is not null").collect():
+        if r.lang in models.labels:
+            model.typical[models.labels.index(r.lang)] = r.usual
+            model.limits[models.labels.index(r.lang)] = r.limit + margin
     return model
 
 
-def score(docs: DataFrame, model: QualityModel, steady: int = 10) -> DataFrame:
+def score(docs: DataFrame, model: QualityModel, steady: int = STEADY) -> DataFrame:
     """Perplexity of every whole text under the model of its language.
 
     ``docs`` has ``doc_id``, ``text`` and ``lang``. Returns ``doc_id``, ``lang``, ``n_words``,
