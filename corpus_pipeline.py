@@ -16,7 +16,7 @@ from feedcheck.runtime import materialize
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that read like the trusted ones among them (quality 1 in ``labels``)."""
     trusted = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1").select("doc_id")
-    model = quality.train(docs.join(trusted, "doc_id", "left_semi"))
+    model = quality.train(docs, trusted)
     return docs.join(quality.score(docs, model).where("accepted").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 
