@@ -16,7 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
+ENCODED_CHARS = 500_000  # given to the tokenizer at once; its results take far more memory than ids
 JOINED = 16
 
 
@@ -39,7 +40,8 @@ class WordEncoder:
         self.words: dict[str, bytes] = {}
 
     def _direct(self, texts: list[str]) -> list[bytes]:
-        return [np.asarray(ids, "<u4").tobytes() for ids in self.encode_many(texts)] if texts else []
+        parts = slices([texts], 0, ENCODED_CHARS)
+        return [np.asarray(ids, "<u4").tobytes() for (part,) in parts for ids in self.encode_many(part)]
 
     def _learn(self, words: list[str]) -> None:
         if len(self.words) > CACHED_WORDS:
@@ -50,10 +52,9 @@ class WordEncoder:
         plain = [w for w in words if w and sign not in w]
         groups = [plain[i : i + JOINED] for i in range(0, len(plain), JOINED)]
         texts = [self.glue.join([self.joint + w for w in g]) for g in groups]
-        for group, ids in zip(groups, self.encode_many(texts) if texts else [], strict=True):
-            ids = np.asarray(ids, "<u4")
-            ends = [*(4 * np.flatnonzero(ids == self.mark)).tolist(), 4 * len(ids)]
-            data, start = ids.tobytes(), 0
+        for group, data in zip(groups, self._direct(texts), strict=True):
+            ends = [*(4 * np.flatnonzero(np.frombuffer(data, "<u4") == self.mark)).tolist(), len(data)]
+            start = 0
             for word, end in zip(group, ends, strict=True):
                 self.words[word] = data[start:end]
                 start = end + 4
@@ -126,7 +127,7 @@ def piece_encoder(path: str) -> WordEncoder:
     )
 
 
-def slices(columns: list[list], text_column: int, max_chars: int = 8_000_000) -> Iterator[list[list]]:
+def slices(columns: list[list], text_column: int, max_chars: int = 2_000_000) -> Iterator[list[list]]:
     """Cut aligned column lists so that each slice holds about ``max_chars`` of text."""
     start = size = 0
     for i, text in enumerate(columns[text_column]):
