@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedcheck.context import FeedContext
-from feedcheck.operators import binding, catalog, filechecks, keys, projections, queue, reports
+from feedcheck.operators import binding, catalog, filechecks, history, keys, projections, queue, reports
 from feedcheck.operators import rules as single
-from feedcheck.runtime import broadcast_if_small
+from feedcheck.runtime import broadcast_if_small, run_dir
 from feedcheck.tables import BILLING_COLUMNS, Tables
 
 DEFAULT_RUN_TS = dt.datetime(2025, 1, 1, 0, 0, 0)
@@ -63,6 +63,16 @@ def queue_backlog(spark: SparkSession, folder: str) -> DataFrame:
     return queue.queue_backlog(Tables(spark, folder).import_queue)
 
 
+def load_history(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return history.load_history(t.load_results, t.status_events)
+
+
+def findings_delta(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return history.findings_delta(t.status_events, t.run_findings)
+
+
 # Single rules over billing rows ------------------------------------------------------
 
 
@@ -145,6 +155,13 @@ def feed_quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return reports.feed_quality_scorecard(flagged, c.kept_findings, dups, files)
 
 
+def quarantine_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Split the lines of all files with a layout into a clean and a quarantine table."""
+    c = FeedContext(spark, folder)
+    lines = c.lines.select("path", "line_no", *BILLING_COLUMNS).join(broadcast_if_small(c.file_map.select("path")), "path", "left_semi")
+    return reports.quarantine_lines(lines, c.kept_findings, run_dir(spark, "split-lines"))
+
+
 # Keys --------------------------------------------------------------------------------
 
 
@@ -266,6 +283,13 @@ def approx_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.approx_length_quantiles(Tables(spark, folder).billing_records)
 
 
+def profile_feed_columns(spark: SparkSession, folder: str) -> DataFrame:
+    from feedcheck.operators import profiling
+
+    c = FeedContext(spark, folder)
+    return profiling.profile_feed_columns(c.lines.select("path", "line_no", *BILLING_COLUMNS), c.latest_by_path)
+
+
 # Batches, loads and writes -----------------------------------------------------------
 
 DEFAULT_RUN_ID = "run-1"
@@ -273,7 +297,6 @@ DEFAULT_RUN_ID = "run-1"
 
 def _batch(spark: SparkSession, folder: str, name: str):
     from feedcheck.plans.batch import BatchConfig, FeedBatch
-    from feedcheck.runtime import run_dir
 
     cfg = BatchConfig(out_dir=run_dir(spark, name), run_id=DEFAULT_RUN_ID, run_ts=DEFAULT_RUN_TS, pipeline=name)
     return FeedBatch(FeedContext(spark, folder), cfg)
@@ -296,7 +319,6 @@ def run_feed_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_findings(spark: SparkSession, folder: str, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
     from feedcheck.plans.batch import write_findings as write
-    from feedcheck.runtime import run_dir
 
     return write(FeedContext(spark, folder), run_dir(spark, "findings"), run_id)
 
@@ -304,8 +326,6 @@ def write_findings(spark: SparkSession, folder: str, run_id: str = DEFAULT_RUN_I
 def merge_into_target(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert every billing file into the per-feed target, twice: the second merge of the
     same files must leave the target unchanged."""
-    from feedcheck.runtime import run_dir
-
     c = FeedContext(spark, folder)
     base = run_dir(spark, "merge")
     source = keys.merge_source(c.billing, c.file_map)
@@ -316,7 +336,6 @@ def merge_into_target(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_snapshot(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Snapshot one file (default: the smallest billing path), twice, and read it back."""
-    from feedcheck.runtime import run_dir
     from feedcheck.sources import snapshot
 
     c = FeedContext(spark, folder)

@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedcheck.functions import rules as R
 from feedcheck.functions.rules import is_missing
+from feedcheck.runtime import broadcast_if_small
+from feedcheck.tables import BILLING_COLUMNS
 
 # Relative standard deviation asked of the distinct-count sketch.
 DISTINCT_RSD = 0.01
@@ -77,3 +80,47 @@ def approx_length_quantiles(
         F.col("_q")[2].cast("int").alias("p99"),
         "max_len",
     )
+
+
+def profile_feed_columns(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Per feed and billing column: lines, missing values, how many values read as which type,
+    different values and the longest.
+
+    ``lines`` holds distinct lines, ``files`` one row per path with its client and file_type.
+    Equal values are counted first, so each is parsed once and a value on most lines is
+    combined before it is shuffled.
+    """
+    feed = ["client", "file_type"]
+    tagged = lines.join(broadcast_if_small(files.select("path", *feed)), "path")
+    fields = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in BILLING_COLUMNS])
+    values = tagged.select(*feed, F.inline(fields)).groupBy(*feed, "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    value = F.col("value")
+    present = ~is_missing(value)
+
+    def lines_where(condition):
+        return F.sum(F.when(condition, F.col("n")).otherwise(F.lit(0))).cast("long")
+
+    return values.groupBy(*feed, "column_name").agg(
+        F.sum("n").cast("long").alias("n_lines"),
+        lines_where(~present).alias("n_missing"),
+        lines_where(present & R.integer_code(value).isNull()).alias("n_integer"),
+        lines_where(present & R.decimal_code(value).isNull()).alias("n_decimal"),
+        lines_where(present & R.parse_date(value, R.DAY_FIRST).isNotNull()).alias("n_date"),
+        lines_where(present & R.parse_date(value, R.DATE_TIME).isNotNull()).alias("n_timestamp"),
+        F.count_if(present).alias("n_distinct"),
+        F.max(F.when(present, F.char_length(value))).cast("int").alias("max_length"),
+    )
+
+
+# Reference SQL (DuckDB) for the counts that need no type rule, used as a test oracle.
+FEED_COLUMN_COUNTS_SQL = f"""
+WITH q AS (
+  SELECT container || '/' || folder || '/' || stored_name AS path, arg_max(client, queue_id) AS client,
+         arg_max(file_type, queue_id) AS file_type
+  FROM import_queue GROUP BY 1
+), l AS (SELECT DISTINCT * FROM billing_records),
+u AS ({" UNION ALL ".join(f"SELECT path, '{c}' AS column_name, {c} AS value FROM l" for c in BILLING_COLUMNS)})
+SELECT client, file_type, column_name, count(*) AS n_lines, count(*) FILTER (WHERE coalesce(value, '') = '') AS n_missing,
+       count(DISTINCT nullif(value, '')) AS n_distinct, CAST(max(length(nullif(value, ''))) AS INTEGER) AS max_length
+FROM u JOIN q ON u.path = q.path GROUP BY client, file_type, column_name
+"""

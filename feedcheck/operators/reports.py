@@ -145,6 +145,19 @@ def line_flags(lines: DataFrame, findings: DataFrame) -> DataFrame:
     return lines.join(bad, ["path", "line_no"], "left").withColumn("bad", F.coalesce("bad", F.lit(False)))
 
 
+def quarantine_lines(lines: DataFrame, findings: DataFrame, folder: str) -> DataFrame:
+    """Write lines without findings to ``<folder>/clean`` and the others, with their reasons
+    ``(column_name, code)``, to ``<folder>/quarantine``; returns the latter.
+
+    Both tables are replaced, so running it again leaves the same rows.
+    """
+    line = ["path", "line_no"]
+    reasons = findings.groupBy(*line).agg(F.sort_array(F.collect_list(F.struct("column_name", "code"))).alias("reasons"))
+    lines.join(findings.select(*line), line, "left_anti").write.mode("overwrite").parquet(f"{folder}/clean")
+    lines.join(reasons, line).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    return lines.sparkSession.read.parquet(f"{folder}/quarantine")
+
+
 def customer_findings(flagged: DataFrame) -> DataFrame:
     """Per customer_code as delivered: lines, lines with findings and distinct files.
 

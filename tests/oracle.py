@@ -12,6 +12,7 @@ import duckdb
 TABLES = (
     "billing_records", "file_lines", "import_queue", "client_names", "file_types", "extensions",
     "layouts", "rule_defs", "layout_rules", "load_specs",
+    "status_events", "load_results", "run_findings",
 )
 
 
