@@ -53,20 +53,11 @@ def approx_length_quantiles(
 ) -> DataFrame:
     """Per text column: n, approximate p50/p95/p99 and the exact maximum of the character
     lengths of non-missing values over distinct lines."""
-    lines = billing.select("path", "line_no", *columns).distinct()
-    stacked = lines.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("column_name"),
-                        F.when(~is_missing(F.col(c)), F.char_length(F.col(c))).alias("len"),
-                    )
-                    for c in columns
-                ]
-            )
-        ).alias("s")
-    ).select("s.column_name", "s.len")
+    # Lengths are taken before copies of a line are dropped, so no text is shuffled.
+    lengths = [F.when(~is_missing(F.col(c)), F.char_length(F.col(c))).alias(c) for c in columns]
+    lines = billing.select("path", "line_no", *lengths).distinct()
+    fields = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("len")) for c in columns])
+    stacked = lines.select(F.inline(fields))
     stats = stacked.filter(F.col("len").isNotNull()).groupBy("column_name").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("len", [0.5, 0.95, 0.99], accuracy).alias("_q"),
