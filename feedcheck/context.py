@@ -16,7 +16,7 @@ from feedcheck.functions import rules as R
 from feedcheck.functions.registry import RuleRegistry
 from feedcheck.operators import catalog, keys, queue, reports, validation
 from feedcheck.operators.filechecks import LandedFiles
-from feedcheck.runtime import BROADCAST_MAX_ROWS, broadcast_if_small, materialize
+from feedcheck.runtime import BROADCAST_MAX_ROWS, materialize
 from feedcheck.tables import BILLING_COLUMNS, Tables
 
 
@@ -111,67 +111,17 @@ class FeedContext:
     def landed(self) -> LandedFiles:
         return LandedFiles(self.t.file_lines, self.file_map)
 
-    def _key_sets(self, files: DataFrame) -> list[tuple[str, ...]]:
-        # Distinct key lists of the layouts in play: catalogue rows, so bounded.
-        return [tuple(r.key_columns) for r in files.select("key_columns").distinct().collect()]
-
-    def _files_with_keys(self, files: DataFrame, ks: tuple[str, ...]) -> DataFrame:
-        return files.filter(F.col("key_columns") == F.array(*[F.lit(k) for k in ks])).select("path")
-
     def layout_duplicate_keys_rows(self, files: DataFrame, rows: DataFrame | None = None) -> DataFrame:
         """Repeated keys per file over its layout's key columns, as (path, key_columns,
         key_values, n_lines). Layouts whose key names a non-billing column are skipped."""
         rows = self.billing if rows is None else rows
-        out = None
-        for ks in self._key_sets(files):
-            if not all(k in BILLING_COLUMNS for k in ks):
-                continue
-            fs = self._files_with_keys(files, ks)
-            d = keys.duplicate_keys(rows.join(broadcast_if_small(fs), "path", "left_semi"), ks).select(
-                "path",
-                F.array(*[F.lit(k) for k in ks]).alias("key_columns"),
-                F.array(*[F.col(k) for k in ks]).alias("key_values"),
-                "n_lines",
-            )
-            out = d if out is None else out.unionByName(d)
-        if out is None:
-            return self.spark.createDataFrame(
-                [], "path string, key_columns array<string>, key_values array<string>, n_lines long"
-            )
-        return out
+        return keys.repeated_layout_keys(keys.layout_key_lines(rows, files)).drop("first_line")
 
     def repeated_key_counts(self, files: DataFrame, repeated_rows: DataFrame) -> DataFrame:
         """Per file: the number of rows of ``layout_duplicate_keys_rows`` for it (0 when
         none), or NULL when its layout's key names a non-billing column."""
-        valid = [ks for ks in self._key_sets(files) if all(k in BILLING_COLUMNS for k in ks)]
-        ok = F.lit(False)
-        for ks in valid:
-            ok = ok | (F.col("key_columns") == F.array(*[F.lit(k) for k in ks]))
+        unknown = F.array_except("key_columns", F.array(*[F.lit(c) for c in BILLING_COLUMNS]))
         counts = repeated_rows.groupBy("path").agg(F.count(F.lit(1)).alias("_n"))
-        return files.select("path", ok.alias("_ok")).join(counts, "path", "left").select(
+        return files.select("path", (F.size(unknown) == 0).alias("_ok")).join(counts, "path", "left").select(
             "path", F.when(F.col("_ok"), F.coalesce("_n", F.lit(0))).cast("long").alias("repeated_keys")
         )
-
-    def layout_duplicate_keys(self, files: DataFrame, rows: DataFrame | None = None) -> DataFrame:
-        """Per file: repeated-key count over its layout's key columns; NULL when a key
-        column is not a billing column."""
-        rows = self.billing if rows is None else rows
-        parts = []
-        for ks in self._key_sets(files):
-            fs = self._files_with_keys(files, ks)
-            if all(k in BILLING_COLUMNS for k in ks):
-                sub = rows.join(broadcast_if_small(fs), "path", "left_semi")
-                d = keys.duplicate_keys(sub, ks).groupBy("path").agg(F.count(F.lit(1)).alias("repeated_keys"))
-                parts.append(
-                    fs.join(d, "path", "left").select(
-                        "path", F.coalesce("repeated_keys", F.lit(0)).cast("long").alias("repeated_keys")
-                    )
-                )
-            else:
-                parts.append(fs.select("path", F.lit(None).cast("long").alias("repeated_keys")))
-        if not parts:
-            return self.spark.createDataFrame([], "path string, repeated_keys long")
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out

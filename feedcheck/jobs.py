@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedcheck.context import FeedContext
-from feedcheck.operators import binding, catalog, filechecks, history, keys, projections, queue, reports
+from feedcheck.operators import binding, catalog, filechecks, history, keys, projections, queue, reports, validation
 from feedcheck.operators import rules as single
-from feedcheck.runtime import broadcast_if_small, run_dir
+from feedcheck.runtime import broadcast_if_small, materialize, run_dir
 from feedcheck.tables import BILLING_COLUMNS, Tables
 
 DEFAULT_RUN_TS = dt.datetime(2025, 1, 1, 0, 0, 0)
@@ -115,6 +115,13 @@ def validate(spark: SparkSession, folder: str) -> DataFrame:
     return FeedContext(spark, folder).findings
 
 
+def rule_rows_with_files(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each catalogue rule is used and finds, to spot dead and noisy rules."""
+    c = FeedContext(spark, folder)
+    lines = c.lines.select("path", "line_no", *BILLING_COLUMNS)
+    return validation.rule_usage(lines, c.file_map, c.t.layout_rules, c.t.rule_defs)
+
+
 def group_findings(spark: SparkSession, folder: str) -> DataFrame:
     return reports.group_findings(FeedContext(spark, folder).kept_findings)
 
@@ -295,11 +302,11 @@ def profile_feed_columns(spark: SparkSession, folder: str) -> DataFrame:
 DEFAULT_RUN_ID = "run-1"
 
 
-def _batch(spark: SparkSession, folder: str, name: str):
+def _batch(spark: SparkSession, folder: str, name: str, kind: type | None = None):
     from feedcheck.plans.batch import BatchConfig, FeedBatch
 
     cfg = BatchConfig(out_dir=run_dir(spark, name), run_id=DEFAULT_RUN_ID, run_ts=DEFAULT_RUN_TS, pipeline=name)
-    return FeedBatch(FeedContext(spark, folder), cfg)
+    return (kind or FeedBatch)(FeedContext(spark, folder), cfg)
 
 
 def validate_feeds(spark: SparkSession, folder: str) -> DataFrame:
@@ -354,6 +361,20 @@ def validate_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     return landed.validate_landed_files(c.landed, c.rule_rows)
 
 
+def landed_file_report(spark: SparkSession, folder: str) -> DataFrame:
+    from feedcheck.plans import landed
+
+    c = FeedContext(spark, folder)
+    return landed.landed_file_report(c.landed, materialize(landed.validate_landed_files(c.landed, c.rule_rows), "landed-findings"))
+
+
+def run_landed_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """One batch from raw delivered text files to loaded tables."""
+    from feedcheck.plans.batch import LandedBatch
+
+    return _batch(spark, folder, "run_landed_batch", LandedBatch).run()
+
+
 def check_delivery_structure(spark: SparkSession, folder: str) -> DataFrame:
     from feedcheck.plans import landed
 

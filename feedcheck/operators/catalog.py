@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedcheck.functions.registry import ROW_RULES
-from feedcheck.operators.queue import latest_registration
+from feedcheck.operators.queue import DEFAULT_FILE_TYPE, NEW, QUEUED, latest_registration, queue_path
 
 
 def resolve_layouts(
@@ -121,6 +121,24 @@ def resolve_feeds(resolved_layouts: DataFrame, resolved_rules: DataFrame, load_s
     )
 
 
+def pending_checks(
+    import_queue: DataFrame, resolved_layouts: DataFrame, resolved_rules: DataFrame, file_type: str = DEFAULT_FILE_TYPE
+) -> DataFrame:
+    """Every pending file of ``file_type`` with the current layout of its client and the
+    rules it needs; one row without a rule when the layout has none."""
+    pending = import_queue.filter(F.col("status").isin(NEW, QUEUED) & (F.col("file_type") == F.lit(file_type)))
+    layouts = current_layouts(resolved_layouts).filter(F.col("file_type") == F.lit(file_type)).drop("file_type")
+    files = pending.select("queue_id", queue_path().alias("path"), F.col("client").alias("client_name"))
+    return (
+        files.join(F.broadcast(layouts), "client_name")
+        .join(F.broadcast(resolved_rules), "layout_id", "left")
+        .select(
+            "queue_id", "path", "layout_id", "extension", "encoding", "has_header", "header_columns", "key_columns",
+            "layout_rule_id", "column_name", "rule_name", "data_type", "required",
+        )
+    )
+
+
 def check_rule_catalog(layout_rules: DataFrame, rule_defs: DataFrame, layouts: DataFrame) -> DataFrame:
     """Layout rules of active layouts that cannot be applied, with the first reason."""
     lay = layouts.filter(F.col("active") == 1).select(

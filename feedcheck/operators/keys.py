@@ -8,20 +8,21 @@ counts, so a key held by a third of all lines never reaches one task as raw rows
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import functools
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedcheck.functions.rules import is_missing
 from feedcheck.runtime import broadcast_if_small
 from feedcheck.sinks.files import path_exists
+from feedcheck.tables import BILLING_COLUMNS
 
 DEFAULT_KEY = ("invoice_id", "item_no")
-
-
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]):
-    return [left[c].eqNullSafe(right[c]) for c in cols]
+# A key on more lines than this is hot. There is at most one such key per that many lines,
+# which bounds what is broadcast.
+HOT_LINES = 1_000_000
 
 
 def key_line_counts(rows: DataFrame, key: Sequence[str] = DEFAULT_KEY, scope: Sequence[str] = ("path",)) -> DataFrame:
@@ -35,15 +36,47 @@ def duplicate_keys(rows: DataFrame, key: Sequence[str] = DEFAULT_KEY) -> DataFra
     return key_line_counts(rows, key).filter(F.col("n_lines") > 1)
 
 
-def duplicate_rows(rows: DataFrame, key: Sequence[str] = DEFAULT_KEY) -> DataFrame:
-    """Every distinct line whose key repeats within its path; ``key_lines`` is the count."""
+def duplicate_rows(rows: DataFrame, key: Sequence[str] = DEFAULT_KEY, hot_lines: int = HOT_LINES) -> DataFrame:
+    """Every distinct line whose key repeats within its path; ``key_lines`` is the count.
+
+    Lines are shuffled by key to meet their count, except those of hot keys: their counts
+    are sent to the lines, so that no task receives all lines of one key.
+    """
     lines = rows.select("path", *key, "line_no").distinct()
-    dups = duplicate_keys(rows, key)
-    cols = ["path", *key]
-    j = lines.join(dups, _null_safe_on(lines, dups, cols))
-    return j.select(
-        lines["path"], lines["line_no"], *[lines[c] for c in key], dups["n_lines"].alias("key_lines")
+    names = [f"_{c}" for c in ("path", *key)]
+    dups = duplicate_keys(rows, key).toDF(*names, "key_lines")
+    hot = F.broadcast(dups.filter(F.col("key_lines") > hot_lines))
+    same = functools.reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ("path", *key)])
+    cold = lines.join(hot, same, "left_anti").join(dups.filter(F.col("key_lines") <= hot_lines), same)
+    return lines.join(hot, same).unionByName(cold).select("path", "line_no", *key, "key_lines")
+
+
+def layout_key_lines(rows: DataFrame, files: DataFrame, per_file: Callable = broadcast_if_small) -> DataFrame:
+    """Distinct lines with the values of their own layout's key columns: path, key_columns,
+    key_values, line_no.
+
+    All layouts are served by one pass over ``rows``. ``files`` holds path and key_columns;
+    files whose key names a column outside the billing columns are left out.
+    """
+    files = files.select("path", "key_columns").distinct()
+    # Column names of the catalogue, so bounded; only these are read from the rows.
+    named = {r.c for r in files.select(F.explode("key_columns").alias("c")).distinct().collect()}
+    used = [c for c in BILLING_COLUMNS if c in named]
+    names = F.array(*[F.lit(c) for c in used]).cast("array<string>")
+    fields = F.array(*[F.col(c) for c in used]).cast("array<string>")
+    own = files.filter(F.size(F.array_except("key_columns", names)) == 0)
+    own = own.withColumn("_at", F.transform("key_columns", lambda c: F.array_position(names, c).cast("int")))
+    values = F.transform("_at", lambda at: F.element_at(fields, at)).alias("key_values")
+    return rows.select("path", "line_no", *used).join(per_file(own), "path").select("path", "key_columns", values, "line_no").distinct()
+
+
+def repeated_layout_keys(key_lines: DataFrame) -> DataFrame:
+    """Key values found on more than one of the ``layout_key_lines``, with ``n_lines`` and
+    ``first_line``."""
+    counts = key_lines.groupBy("path", "key_columns", "key_values").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.min("line_no").alias("first_line")
     )
+    return counts.filter(F.col("n_lines") > 1)
 
 
 def cross_file_duplicate_keys(rows: DataFrame, files: DataFrame, key: Sequence[str] = DEFAULT_KEY) -> DataFrame:

@@ -92,9 +92,12 @@ def file_report(files: DataFrame, summary: DataFrame, samples: DataFrame) -> Dat
         samples.withColumn("rule", date_rule_name(F.col("code")))
         .groupBy("path", "column_name", "rule")
         .agg(F.sort_array(F.collect_list(F.struct("first_line", "code", "value", "lines"))).alias("_s"))
+        .toDF("_path", "_column", "_rule", "_s")
     )
+    # Findings about a whole file have no column.
+    same = (F.col("path") == F.col("_path")) & F.col("column_name").eqNullSafe(F.col("_column")) & (F.col("rule") == F.col("_rule"))
     sample_t = "array<struct<code:string,value:string,lines:string>>"
-    found = summary.join(samp, ["path", "column_name", "rule"], "left").select(
+    found = summary.join(samp, same, "left").select(
         "path",
         "column_name",
         "rule",

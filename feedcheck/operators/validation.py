@@ -122,3 +122,67 @@ def stack_findings(*frames: DataFrame) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f.select(*FINDINGS_COLUMNS))
     return out
+
+
+def rule_usage(
+    lines: DataFrame,
+    files: DataFrame,
+    layout_rules: DataFrame,
+    rule_defs: DataFrame,
+    registry: RuleRegistry | None = None,
+    as_of: dt.date = R.DEFAULT_AS_OF,
+) -> DataFrame:
+    """Per catalogue rule: the files and lines it was applied to and the findings it alone gives.
+
+    ``lines`` are distinct billing lines and ``files`` maps path to layout_id. All rules are
+    counted in one aggregation over the lines. Rules that cannot be applied, or whose layout
+    no file uses, have 0 in all counts.
+    """
+    reg = (registry or RuleRegistry()).with_window(DateWindow(as_of=as_of))
+    reg.known_columns = set(BILLING_COLUMNS)
+    defs = rule_defs.select("rule_id", "rule_name", "active").distinct()
+    rules = layout_rules.distinct().join(F.broadcast(defs), "rule_id", "left")
+    counted: dict[tuple, tuple[int, Column]] = {}  # what is counted: its place and its code
+    layouts: dict[int, set[int]] = defaultdict(set)
+
+    def place(layout: int, *rule) -> int:
+        name, column, arg = rule
+        if rule not in counted:
+            counted[rule] = len(counted), reg.build(name, column, arg, F.col)
+        layouts[counted[rule][0]].add(layout)
+        return counted[rule][0]
+
+    rows = []
+    for r in rules.collect():  # catalogue rows
+        usable = r.active == 1 and r.column_name in reg.known_columns
+        places = None
+        if usable and reg.build(r.rule_name, r.column_name, r.data_type, F.col) is not None:
+            required = [("IsNull", r.column_name, None)] if r.required == 1 or r.rule_name == "IsNull" else []
+            own = [] if r.rule_name == "IsNull" else [(r.rule_name, r.column_name, r.data_type)]
+            places = [place(r.layout_id, *rule) for rule in required + own]
+        rows.append((r.layout_rule_id, r.layout_id, r.column_name, r.rule_name, places))
+    schema = "layout_rule_id int, layout_id int, column_name string, rule_name string, places array<int>"
+    applied = lines.sparkSession.createDataFrame(rows, schema)
+
+    sums = [
+        F.count_if(F.when(F.col("layout_id").isin(sorted(layouts[at])), code).isNotNull()).alias(f"_{at}")
+        for at, code in counted.values()
+    ]
+    tagged = lines.join(broadcast_if_small(files.select("path", "layout_id")), "path")
+    per_file = tagged.groupBy("layout_id", "path").agg(F.count(F.lit(1)).alias("n_lines"), *sums)
+    per_layout = per_file.groupBy("layout_id").agg(
+        F.count(F.lit(1)).alias("n_files"),
+        F.sum("n_lines").alias("n_lines"),
+        F.array(*[F.sum(f"_{at}") for at, _ in counted.values()]).cast("array<bigint>").alias("_found"),
+    )
+    found = F.aggregate("places", F.lit(0).cast("long"), lambda n, at: n + F.get("_found", at))
+
+    def unless_unused(c: Column) -> Column:
+        return F.coalesce(F.when(F.col("places").isNotNull(), c), F.lit(0)).cast("long")
+
+    return applied.join(F.broadcast(per_layout), "layout_id", "left").select(
+        "layout_rule_id", "layout_id", "column_name", "rule_name",
+        unless_unused(F.col("n_files")).alias("n_files"),
+        unless_unused(F.col("n_lines")).alias("n_lines"),
+        unless_unused(found).alias("n_findings"),
+    )

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from feedcheck.context import FeedContext
 from feedcheck.functions import rules as R
-from feedcheck.operators import catalog, keys, projections, queue, reports, validation
+from feedcheck.operators import catalog, filechecks, keys, projections, queue, reports, validation
+from feedcheck.plans import landed
 from feedcheck.runtime import BROADCAST_MAX_ROWS, broadcast_if_small, materialize
 from feedcheck.sinks.files import overwrite_table, path_exists, write_run_partition
 from feedcheck.sinks.status import StatusLog
@@ -57,6 +58,31 @@ class FeedBatch:
         self.log = StatusLog(self.spark, f"{self.out}/status_events", cfg.pipeline, cfg.trigger)
         self._small: bool | None = None
 
+    # Input -------------------------------------------------------------------
+
+    def arrived(self) -> DataFrame:
+        """The table whose paths say which files have arrived."""
+        return self.ctx.billing
+
+    def rows(self) -> DataFrame:
+        """The billing rows of the arrived files."""
+        return self.ctx.billing
+
+    def readable(self, validated: DataFrame) -> DataFrame:
+        """The validated files that can be loaded."""
+        return validated
+
+    def findings(self, sel: DataFrame, rows: DataFrame) -> DataFrame:
+        """Findings of the selected files."""
+        return validation.validate_rows(
+            rows.select("path", "line_no", *BILLING_COLUMNS),
+            sel,
+            validation.rules_in_play(self.ctx.resolved_rules, sel),
+            self.ctx.registry,
+            self.cfg.as_of,
+            small_files=self._small,
+        )
+
     # Selection ---------------------------------------------------------------
 
     def selected(self) -> DataFrame:
@@ -69,7 +95,7 @@ class FeedBatch:
             latest = latest.filter(F.col("file_type") == F.lit(self.cfg.file_type))
         cur = catalog.current_layouts(self.ctx.resolved_layouts).withColumnRenamed("client_name", "client")
         sel = latest.join(F.broadcast(cur.select("client", "file_type", "layout_id", "key_columns")), ["client", "file_type"])
-        sel = sel.join(self.ctx.billing.select("path").distinct(), "path", "left_semi")
+        sel = sel.join(self.arrived().select("path").distinct(), "path", "left_semi")
         sel = sel.join(self.log.finished().withColumnRenamed("file_id", "queue_id"), "queue_id", "left_anti")
         cols = ["queue_id", "path", "stored_name", "client", "file_type", "landed_ts", "layout_id", "key_columns"]
         path = f"{self.out}/selected/run_id={self.cfg.run_id}"
@@ -91,16 +117,8 @@ class FeedBatch:
     def _validate(self, sel: DataFrame, run_id: str) -> DataFrame:
         ctx = self.ctx
         files = self.per_file(sel)
-        rows = ctx.billing.join(files.select("path"), "path", "left_semi")
-        rule_rows = validation.rules_in_play(ctx.resolved_rules, sel)
-        findings = validation.validate_rows(
-            rows.select("path", "line_no", *BILLING_COLUMNS),
-            sel,
-            rule_rows,
-            ctx.registry,
-            self.cfg.as_of,
-            small_files=self._small,
-        )
+        rows = self.rows().join(files.select("path"), "path", "left_semi")
+        findings = self.findings(sel, rows)
         base = f"{self.out}/findings"
         detail = self.spark.read.parquet(write_run_partition(findings, f"{base}/detail", run_id))
         grouped = reports.group_findings(detail)
@@ -113,7 +131,7 @@ class FeedBatch:
         n_lines = rows.select("path", "line_no").distinct().groupBy("path").agg(F.count(F.lit(1)).alias("n_lines"))
         per_line = detail.groupBy("path", "line_no").agg(F.count(F.lit(1)).alias("_n"))
         per_file = per_line.groupBy("path").agg(
-            F.sum("_n").cast("long").alias("n_findings"), F.count(F.lit(1)).alias("bad_lines")
+            F.sum("_n").cast("long").alias("n_findings"), F.count("line_no").alias("bad_lines")
         )
         rk = ctx.repeated_key_counts(sel, repeated)
         summary = (
@@ -180,7 +198,7 @@ class FeedBatch:
             .join(F.broadcast(specs.select("client", "file_type", "target_table")), ["client", "file_type"])
         )
         self.log.record(files, queue.LOADING, self.cfg.run_ts)
-        lines = ctx.billing.join(self.per_file(files.select("path")), "path", "left_semi")
+        lines = self.rows().join(self.per_file(files.select("path")), "path", "left_semi")
         # The files' distinct lines feed the checks, the counts and the transform.
         lines = materialize(validation.distinct_lines(lines.select("path", "line_no", *BILLING_COLUMNS)), "load-lines")
         checks = projections.enforce_required_columns(lines, files, specs)
@@ -266,8 +284,9 @@ class FeedBatch:
         """Select, validate, load; one row per selected file with its final status."""
         sel = self.selected()
         validated = self.validate(sel)
-        loaded = self.load(validated, sel)
-        no_spec = validated.join(loaded.select("queue_id"), "queue_id", "left_anti").join(
+        readable = self.readable(validated)
+        loaded = self.load(readable, sel)
+        no_spec = readable.join(loaded.select("queue_id"), "queue_id", "left_anti").join(
             self.ctx.t.load_specs.select("client", "file_type").distinct().join(
                 sel.select("queue_id", "client", "file_type"), ["client", "file_type"]
             ).select("queue_id"),
@@ -297,6 +316,41 @@ class FeedBatch:
         return self.spark.read.parquet(write_run_partition(out, f"{self.out}/batches", self.cfg.run_id))
 
 
+class LandedBatch(FeedBatch):
+    """A batch that starts from raw delivered text files.
+
+    Problems of the file as a whole count as findings. A file with the wrong extension is
+    not read and ends as ERROR; all others are bound to billing columns and loaded.
+    """
+
+    def arrived(self) -> DataFrame:
+        return self.ctx.t.file_lines
+
+    def selected(self) -> DataFrame:
+        sel = super().selected()
+        lines = self.ctx.t.file_lines.join(self.per_file(sel.select("path")), "path", "left_semi")
+        self.landed = filechecks.LandedFiles(lines, self.ctx.file_map)
+        return sel
+
+    @functools.cached_property
+    def _bound(self) -> DataFrame:
+        return materialize(landed.bound_rows(self.landed).drop("_present"), "bound-rows")
+
+    def rows(self) -> DataFrame:
+        return self._bound
+
+    def findings(self, sel: DataFrame, rows: DataFrame) -> DataFrame:
+        rule_rows = validation.rules_in_play(self.ctx.resolved_rules, sel)
+        found = landed.validate_landed_files(self.landed, rule_rows, self.ctx.registry, self.cfg.as_of)
+        return found.join(self.per_file(sel.select("path")), "path", "left_semi")
+
+    def readable(self, validated: DataFrame) -> DataFrame:
+        bad = filechecks.check_extension(self.landed).select("path")
+        refused = validated.join(self.per_file(bad), "path", "left_semi")
+        self.log.record(refused, queue.ERROR, self.cfg.run_ts, "the file does not have its layout's extension")
+        return validated.join(self.per_file(bad), "path", "left_anti")
+
+
 def write_findings(ctx: FeedContext, base: str, run_id: str) -> DataFrame:
     """Write detail findings, grouped findings and (when any) duplicate keys under
     ``run_id``; returns (kind, run_id, n_rows) per written table."""

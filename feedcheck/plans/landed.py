@@ -11,15 +11,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedcheck.functions import rules as R
 from feedcheck.functions.registry import RuleRegistry
-from feedcheck.operators import binding, catalog, filechecks, keys, queue, validation
+from feedcheck.operators import binding, catalog, filechecks, keys, queue, reports, validation
 from feedcheck.operators.filechecks import LandedFiles
+from feedcheck.runtime import materialize
 from feedcheck.tables import BILLING_COLUMNS, FINDINGS_COLUMNS
 
+DUPLICATE_KEY = "DUPLICATE_KEY"
+
 
 def _file_finding(df: DataFrame, code: str, value=None, column=None, line=None) -> DataFrame:
     return df.select(
@@ -31,6 +34,31 @@ def _file_finding(df: DataFrame, code: str, value=None, column=None, line=None)
     )
 
 
+def delivered_columns(landed: LandedFiles) -> DataFrame:
+    """``path`` and ``_present``, the columns each file with the right extension delivers."""
+    ok = landed.extension_ok().filter("extension_ok").select("path")
+    named = landed.headers().select("path", F.col("header").alias("_present"))
+    by_layout = landed.delivered.filter(~F.col("has_header")).select("path", F.col("header_columns").alias("_present"))
+    return landed.per_file(named.unionByName(by_layout).join(ok, "path", "left_semi"))
+
+
+def bound_rows(landed: LandedFiles) -> DataFrame:
+    """Data lines of the files with the right extension as billing rows, with ``_present``:
+    bound by header name, or by layout position in files without a header."""
+    rows = binding.conform_by_name(landed).unionByName(binding.positional_rows(landed))
+    return rows.join(delivered_columns(landed), "path")
+
+
+def repeated_keys(landed: LandedFiles, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The key lines of ``bound_rows`` and the keys repeated in them, for files that deliver
+    all key columns of their layout."""
+    whole = landed.delivered.join(delivered_columns(landed), "path").filter(
+        F.size(F.array_except("key_columns", "_present")) == 0
+    )
+    key_lines = keys.layout_key_lines(rows, whole, landed.per_file)
+    return key_lines, keys.repeated_layout_keys(key_lines)
+
+
 def validate_landed_files(
     landed: LandedFiles,
     rule_rows: list[dict],
@@ -52,12 +80,7 @@ def validate_landed_files(
     cc = filechecks.check_column_count(landed).join(good, "path", "left_semi")
     parts.append(_file_finding(cc, F.col("code"), value=F.col("n_fields").cast("string"), line=F.col("line_no")))
 
-    hdr = landed.headers().select("path", F.col("header").alias("_present"))
-    by_name = binding.conform_by_name(landed).join(landed.per_file(hdr), "path")
-    by_pos = binding.positional_rows(landed).join(
-        landed.files.filter(~F.col("has_header")).select("path", F.col("header_columns").alias("_present")), "path"
-    )
-    rows = by_name.unionByName(by_pos).join(good, "path", "left_semi")
+    rows = bound_rows(landed)
     row_findings = validation.validate_rows(
         rows, landed.files, rule_rows, registry=registry, as_of=as_of, present_col="_present", small_files=landed._small
     )
@@ -101,24 +124,12 @@ def check_delivery_structure(
         missing.alias("missing_columns"),
         missing_keys.alias("missing_key_columns"),
     )
-    conformed = binding.conform_by_name(landed)
-    key_sets = [tuple(r.key_columns) for r in base.select("key_columns").distinct().collect()]
-    counts = None
-    for ks in key_sets:
-        if not all(k in BILLING_COLUMNS for k in ks):
-            continue
-        paths = base.filter(F.col("key_columns") == F.array(*[F.lit(k) for k in ks])).select("path").distinct()
-        rows = conformed.join(landed.per_file(paths), "path", "left_semi")
-        d = keys.duplicate_keys(rows, ks).groupBy("path").agg(F.count(F.lit(1)).alias("_rk"))
-        d = paths.join(d, "path", "left").select(
-            F.col("path").alias("_cpath"), F.array(*[F.lit(k) for k in ks]).alias("_ks"), F.coalesce("_rk", F.lit(0)).cast("long").alias("_rk")
-        )
-        counts = d if counts is None else counts.unionByName(d)
-    if counts is None:
-        counts = base.sparkSession.createDataFrame([], "_cpath string, _ks array<string>, _rk long")
-    j = base.join(counts, (F.col("path") == F.col("_cpath")) & (F.col("key_columns") == F.col("_ks")), "left")
+    key_lines = keys.layout_key_lines(binding.conform_by_name(landed), base, landed.per_file)
+    counts = keys.repeated_layout_keys(key_lines).groupBy("path", "key_columns").agg(F.count(F.lit(1)).alias("_rk"))
+    j = base.join(counts, ["path", "key_columns"], "left")
+    known = F.size(F.array_except("key_columns", F.array(*[F.lit(c) for c in BILLING_COLUMNS]))) == 0
     repeated = F.when(
-        F.col("extension_ok") & (F.size("missing_key_columns") == 0), F.col("_rk")
+        F.col("extension_ok") & (F.size("missing_key_columns") == 0) & known, F.coalesce("_rk", F.lit(0))
     )
     return j.select(
         "queue_id",
@@ -129,3 +140,27 @@ def check_delivery_structure(
         "missing_key_columns",
         repeated.cast("long").alias("repeated_keys"),
     )
+
+
+def landed_file_report(landed: LandedFiles, findings: DataFrame) -> DataFrame:
+    """One report per delivered file: structure, row rules and repeated keys together.
+
+    ``findings`` are those of ``validate_landed_files``. Repeated keys are reported as rule
+    DUPLICATE_KEY, sampled like findings: the five keys that begin first, with their lines.
+    """
+    key_lines, repeated = repeated_keys(landed, bound_rows(landed))
+    repeated = materialize(repeated, "repeated-keys")
+    no_column, rule = F.lit(None).cast("string").alias("column_name"), F.lit(DUPLICATE_KEY)
+    summary = reports.rule_summary(findings).unionByName(
+        repeated.groupBy("path").agg(F.count(F.lit(1)).alias("n_findings")).select("path", no_column, rule.alias("rule"), "n_findings")
+    )
+    first = Window.partitionBy("path").orderBy("first_line")
+    sampled = repeated.withColumn("_rn", F.row_number().over(first)).filter(F.col("_rn") <= reports.SAMPLES_PER_RULE)
+    # At most five keys a file, so as small as the file list; a hot key's lines stay where they are.
+    lines = key_lines.join(landed.per_file(sampled.select("path", "key_values")), ["path", "key_values"])
+    by_key = reports.group_findings(lines.select("path", no_column, rule.alias("code"), F.col("key_values").alias("value"), "line_no"))
+    text = F.array_join("value", ", ", "")
+    samples = reports.sample_findings(reports.group_findings(findings)).unionByName(
+        reports.sample_findings(by_key.withColumn("value", text))
+    )
+    return reports.file_report(landed.delivered, summary, samples)
