@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
@@ -35,51 +37,73 @@ TEMPLATES = (
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
 
-CUES = r"(?i)licen[sc]|permission|redistribut|copyright|public domain"
+CUES = r"(?i)licen[sc]|permission|permitted|redistribut|copyright|domain"  # every template holds one, long ones two
+WORD = re.compile(r"\w+(?:[.-]\w+)*")  # versions and hyphenated terms stay whole
 
 
 def words(text: str) -> list[str]:
-    """Words of a text in lower case, with versions and hyphenated terms kept whole."""
-    return re.findall(r"\w+(?:[.-]\w+)*", text.lower())
+    """Words of a text in lower case."""
+    return WORD.findall(text.lower())
 
 
 class Matcher:
-    """Finds the template that a block of text repeats."""
+    """Finds the notices in a text that repeat a template."""
 
     def __init__(self, templates=TEMPLATES):
         self.plain = zstandard.ZstdCompressor(level=19)
-        self.known = []
-        for name, text in templates:
-            data = zstandard.ZstdCompressionDict(" ".join(words(text)).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            self.known.append((name, words(text), zstandard.ZstdCompressor(level=19, dict_data=data)))
-
-    def __call__(self, block: str) -> tuple | None:
-        """Licence, saved share of bytes and words missing from the template's wording.
-
-        A template used as raw dictionary shortens a block that repeats it. The templates
-        that save most are compared word by word; one is confirmed if the block holds its
-        words in order, up to one in twenty, and every number and licence name among them.
-        The fewest missing words win, then the longest template.
+        self.known, self.places = [], {}
+        for i, (name, text) in enumerate(templates):
+            wanted = words(text)
+            data = zstandard.ZstdCompressionDict(" ".join(wanted).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            self.known.append((name, wanted, zstandard.ZstdCompressor(level=19, dict_data=data)))
+            for place, word in enumerate(wanted):
+                if re.search(CUES, word):
+                    self.places.setdefault(word, []).append((i, place))
+        self.compare = lru_cache(50_000)(self._compare)
+
+    def _compare(self, i: int, block: str) -> tuple | None:
+        """First and last word of template ``i`` in a block, saved share and missing words.
+
+        A template used as raw dictionary shortens a block that repeats it. Blocks that it
+        shortens are compared word by word. The template is confirmed if the block holds its
+        words in order, up to one in twenty, and every number among them.
         """
-        tokens = words(block)
-        text = " ".join(tokens).encode()
-        alone = len(self.plain.compress(text))
-        saved = [(alone - len(c.compress(text)), i) for i, (_, _, c) in enumerate(self.known)]
-        best = None
-        for gain, i in sorted(saved, key=lambda s: (-s[0], s[1])):
-            name, wanted, _ = self.known[i]
-            if gain <= 0:
-                break
-            same = SequenceMatcher(None, wanted, tokens, autojunk=False).get_matching_blocks()
-            held = {i for m in same for i in range(m.a, m.a + m.size)}
-            missing = [w for i, w in enumerate(wanted) if i not in held]
-            span = [m for m in same if m.size]
-            width = span[-1].b + span[-1].size - span[0].b if span else 0
-            fits = 20 * len(missing) <= len(wanted) and 20 * (width - len(held)) <= len(wanted)
-            if fits and not any(c.isdigit() for w in missing for c in w):
-                found = (-len(missing), len(wanted), name, gain / alone, " ".join(missing))
-                best = max(best, found) if best else found
-        return best and (best[2], best[3], best[4])
+        _, wanted, compressor = self.known[i]
+        alone = len(self.plain.compress(block.encode("utf-8", "surrogatepass")))
+        gain = alone - len(compressor.compress(block.encode("utf-8", "surrogatepass")))
+        if gain <= 0:
+            return None
+        same = [m for m in SequenceMatcher(None, wanted, block.split(" "), autojunk=False).get_matching_blocks() if m.size]
+        held = {k for m in same for k in range(m.a, m.a + m.size)}
+        missing = [w for k, w in enumerate(wanted) if k not in held]
+        if 20 * len(missing) > len(wanted) or any(c.isdigit() for w in missing for c in w):
+            return None
+        first, end = same[0].b, same[-1].b + same[-1].size
+        return (first, end, gain / alone, missing) if 20 * (end - first - len(held)) <= len(wanted) else None
+
+    def __call__(self, text: str) -> list[tuple]:
+        """``(start, end, licence, saved, missing)`` of every notice, in text order.
+
+        Around each licence word, one block is cut per template that has this word, as wide as
+        the template and laid so that the word has its place. Block and template are thus
+        of one size, however long the text is. Where notices overlap, the one with the fewest
+        missing words is taken, then the longest.
+        """
+        spans = np.fromiter((x for m in WORD.finditer(text) for x in m.span()), np.int64).reshape(-1, 2)
+        found = set()
+        for at in np.unique(np.searchsorted(spans[:, 0], [m.start() for m in re.finditer(CUES, text)], "right") - 1).tolist():
+            for i, place in self.places.get(text[spans[at, 0] : spans[at, 1]].lower(), ()):
+                size = len(self.known[i][1])
+                first = max(at - place - size // 20, 0)
+                block = " ".join(text[a:b].lower() for a, b in spans[first : at - place + size + size // 20].tolist())
+                if hit := self.compare(i, block):
+                    found.add((len(hit[3]), -size, first + hit[0], first + hit[1], i, hit[2], " ".join(hit[3])))
+        taken, notices = bytearray(len(spans)), []
+        for _, _, first, end, i, saved, missing in sorted(found):
+            if not any(taken[first:end]):
+                taken[first:end] = b"\1" * (end - first)
+                notices.append((int(spans[first, 0]), int(spans[end - 1, 1]), self.known[i][0], saved, missing))
+        return sorted(notices)
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -96,7 +120,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         match = Matcher()
         for batch in batches:
-            found = [(line, *hit) for line in batch.column(0).to_pylist() if (hit := match(line))]
+            found = [(line, *hit[2:]) for line in batch.column(0).to_pylist() for hit in match(line)[:1]]
             columns = zip(*found, strict=True) if found else ([], [], [], [])
             types = (pa.string(), pa.string(), pa.float64(), pa.string())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["line", "license", "saved", "missing"])

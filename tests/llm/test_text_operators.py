@@ -185,3 +185,9 @@ def test_licenses(spark):
     texts = [None, "", "no notice, but a licence to fish", "text\nReleased under the MIT License.\nmore", "Licensed under CC BY-NC 4.0.", "Licensed under CC BY 4.0."]
     got = {(r.doc_id, r.line_no, r.license) for r in licenses.scan_licenses(table(spark, texts)).collect()}
     assert got == {(3, 1, "MIT"), (4, 0, "CC-BY-NC-4.0"), (5, 0, "CC-BY-4.0")}
+
+
+def test_licenses_in_long_lines(spark):
+    texts = [f"{prose(i, 900)} {notice} {prose(i + 99, 900)}" for i, (_, notice) in enumerate(licenses.TEMPLATES)]
+    got = {r.doc_id: r.license for r in licenses.scan_licenses(table(spark, texts)).collect()}
+    assert got == {i: name for i, (name, _) in enumerate(licenses.TEMPLATES)}
