@@ -38,6 +38,10 @@ TEMPLATES = (
 )
 
 CUES = r"(?i)licen[sc]|permission|permitted|redistribut|copyright|domain"  # every template holds one, long ones two
+FOUND = [
+    ("line_no", pa.int32()), ("last_line_no", pa.int32()), ("start", pa.int64()), ("end", pa.int64()),
+    ("notice", pa.string()), ("license", pa.string()), ("saved", pa.float64()), ("missing", pa.string()),
+]
 WORD = re.compile(r"\w+(?:[.-]\w+)*")  # versions and hyphenated terms stay whole
 
 
@@ -107,23 +111,30 @@ class Matcher:
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
-    """Licence notices in every whole text, one row per line that holds one.
+    """Licence notices in every whole text, one row per notice.
 
-    Returns ``doc_id``, ``line_no`` from 0, ``line``, ``license``, ``saved`` (share of the
-    compressed size that the template saves) and ``missing`` (template words not found).
-    Candidate lines have a licence word. Each distinct line is compressed once, however many
-    documents repeat it. Null and empty texts have no lines with notices.
+    Returns ``doc_id``, ``line_no`` and ``last_line_no`` (from 0), ``start`` and ``end`` (places
+    in the text, from 0, the end not included), ``notice`` (the text between them), ``license``,
+    ``saved`` (share of the compressed size that the template saves) and ``missing`` (template
+    words not found). A notice may run over several lines, with comment marks between them, and
+    a line may hold several. Null and empty texts have none.
     """
-    lines = docs.where(F.col("text").rlike(CUES)).select("doc_id", F.posexplode(F.split("text", r"\r?\n")).alias("line_no", "line"))
-    lines = lines.where(F.col("line").rlike(CUES))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         match = Matcher()
         for batch in batches:
-            found = [(line, *hit[2:]) for line in batch.column(0).to_pylist() for hit in match(line)[:1]]
-            columns = zip(*found, strict=True) if found else ([], [], [], [])
-            types = (pa.string(), pa.string(), pa.float64(), pa.string())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["line", "license", "saved", "missing"])
-
-    known = lines.select("line").distinct().mapInArrow(run, "line string, license string, saved double, missing string")
-    return lines.join(known, "line").select("doc_id", "line_no", "line", "license", "saved", "missing")
+            rows, found = [], []
+            for row, text in enumerate(batch.column(1)):
+                text, line, at = text.as_py(), 0, 0
+                for start, end, name, saved, missing in match(text):
+                    line, at = line + text.count("\n", at, start), start
+                    rows.append(row)
+                    found.append((line, line + text.count("\n", start, end), start, end, text[start:end], name, saved, missing))
+            columns = zip(*found, strict=True) if found else [[]] * len(FOUND)
+            arrays = [pa.array(c, t) for c, (_, t) in zip(columns, FOUND, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), *arrays], names=["doc_id", *(n for n, _ in FOUND)])
+
+    kind = dict(docs.dtypes)["doc_id"]
+    return docs.where(F.col("text").rlike(CUES)).select("doc_id", "text").mapInArrow(
+        run, f"doc_id {kind}, line_no int, last_line_no int, start long, end long, notice string, license string, saved double, missing string"
+    )

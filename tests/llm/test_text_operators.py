@@ -2,6 +2,7 @@
 
 import os
 import random
+import textwrap
 import zlib
 
 import numpy as np
@@ -191,3 +192,12 @@ def test_licenses_in_long_lines(spark):
     texts = [f"{prose(i, 900)} {notice} {prose(i + 99, 900)}" for i, (_, notice) in enumerate(licenses.TEMPLATES)]
     got = {r.doc_id: r.license for r in licenses.scan_licenses(table(spark, texts)).collect()}
     assert got == {i: name for i, (name, _) in enumerate(licenses.TEMPLATES)}
+
+
+def test_licenses_over_lines_and_side_by_side(spark):
+    texts = ["int x;\n" + textwrap.fill(notice, 70, initial_indent=" * ", subsequent_indent=" * ") + "\n */" for _, notice in licenses.TEMPLATES]
+    texts.append("Code: Released under the MIT License. Text: Licensed under CC BY 4.0.")
+    rows = sorted(licenses.scan_licenses(table(spark, texts)).collect(), key=lambda r: (r.doc_id, r.start))
+    assert [(r.doc_id, r.license) for r in rows] == [(i, name) for i, (name, _) in enumerate(licenses.TEMPLATES)] + [(len(texts) - 1, "MIT"), (len(texts) - 1, "CC-BY-4.0")]
+    assert all(r.notice == texts[r.doc_id][r.start : r.end] and r.last_line_no - r.line_no == r.notice.count("\n") for r in rows)
+    assert rows[1].line_no == 1 and rows[1].last_line_no > 5 and rows[-1].notice == "Licensed under CC BY 4.0"
