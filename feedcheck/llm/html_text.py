@@ -23,11 +23,17 @@ BLOCK = set(
 )
 # An opening tag ends these open elements, if nothing of the second set lies between.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr"}), "th": ({"td", "th"}, {"tr"})}
-DROPPED = set("head nav aside form button select dialog menu footer svg audio video object canvas map".split()) | RAW
-# Words in class, id or role that mark elements beside the article.
+CONTROLS = set("button select dialog menu label legend datalist option optgroup output progress meter".split())
+ASIDE = set("nav aside footer dialog".split())
+DROPPED = set("head svg audio video object canvas map".split()) | ASIDE | CONTROLS | RAW
+# Whole names in class, id or role that mark elements beside the article. "with-sidebar" or
+# "comment-status-open" tell something about an element that holds the article itself.
+REPLIES = re.compile(r"(?:(?:post|entry|article|page|user)[_-])?(?:comments?|replies|respond|disqus)(?:[_-](?:area|list|section|thread|form|wrapper|container))?", re.I)
 MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|masthead|menu|modal|"
-    r"nav\w*|newsletter|notices?|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I
+    r"(?:(?:site|page|main|global|top|bottom|primary|secondary|post|entry|article|google)[_-])?"
+    r"(?:ads?|advert|advertisements?|advertising|banner|breadcrumbs?|complementary|contentinfo|cookies?|consent|footer|masthead|menu|modal|"
+    r"nav|navbar|navigation|newsletter|notices?|popup|promo|promos|promotions?|related|share|sharing|sidebar|social|sponsors?|sponsored|subscribe|toolbar|widget)"
+    r"(?:[_-](?:area|bar|banner|block|box|buttons?|consent|icons?|items?|links?|list|menu|notice|posts?|articles|section|signup|slot|unit))?", re.I
 )
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
@@ -40,6 +46,7 @@ class Element:
     dropped: bool
     article: bool
     main: bool
+    aside: bool
     blocks: list = field(default_factory=list)
 
 
@@ -47,8 +54,10 @@ def parse(page: str) -> tuple[list[tuple[str, list[int]]], bool]:
     """Text blocks of a page with the hashes of the elements around them.
 
     Returns blocks in page order and whether they come from a marked article. If the page
-    has an article (else a main) element, only its text counts. An element's hash covers its
-    whole subtree as written. Open elements end with the page.
+    has an article (else a main) element, only its text counts, whatever it is named and
+    whatever stands around it; only articles among comments, or in an element such as aside,
+    are left out while the page has other text. An element's hash covers its whole subtree as
+    written. Open elements end with the page.
     """
     blocks: list[dict] = []
     stack: list[Element] = []
@@ -58,8 +67,9 @@ def parse(page: str) -> tuple[list[tuple[str, list[int]]], bool]:
     def flush() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
-        if text and not (stack and stack[-1].dropped):
-            block = {"text": text, "nodes": [], "article": bool(stack and stack[-1].article), "main": bool(stack and stack[-1].main)}
+        if text:
+            inner = stack[-1] if stack else Element("", 0, False, False, False, False)
+            block = {"text": text, "nodes": [], "article": inner.article, "main": inner.main, "aside": inner.aside}
             blocks.append(block)
             for element in stack:
                 element.blocks.append(block)
@@ -74,7 +84,8 @@ def parse(page: str) -> tuple[list[tuple[str, list[int]]], bool]:
 
     while at < size:
         tag = TAG.search(page, at)
-        pieces.append(page[at : tag.start() if tag else size])
+        if not (stack and stack[-1].dropped):
+            pieces.append(page[at : tag.start() if tag else size])
         if not tag:
             break
         at = tag.end()
@@ -105,14 +116,19 @@ def parse(page: str) -> tuple[list[tuple[str, list[int]]], bool]:
             continue
         if name in VOID or tag[3].endswith("/") and name not in BLOCK:
             continue
-        above = stack[-1] if stack else Element("", 0, False, False, False)
-        marked = name not in ("html", "body") and any(MARKS.search(a or b or c) for a, b, c in ATTRIBUTE.findall(tag[3]))
-        dropped = above.dropped or name in DROPPED or marked or bool(HIDDEN.search(tag[3])) or (name == "header" and not above.article)
-        if dropped and not above.dropped and name not in BLOCK:
-            flush()
-        stack.append(Element(name, tag.start(), dropped, above.article or name == "article", above.main or name == "main"))
+        above = stack[-1] if stack else Element("", 0, False, False, False, False)
+        names = [n for a, b, c in ATTRIBUTE.findall(tag[3]) for n in (a or b or c).split()] if name not in ("html", "body") else []
+        replies = any(REPLIES.fullmatch(n) for n in names)
+        if name in ("article", "main"):
+            dropped, aside = False, above.aside and name == "article"
+        else:
+            marked = replies or any(MARKS.fullmatch(n) for n in names) or bool(HIDDEN.search(tag[3]))
+            dropped = above.dropped or name in DROPPED or marked or (name == "header" and not above.article)
+            aside = above.aside or name in ASIDE or replies
+        stack.append(Element(name, tag.start(), dropped, above.article or name == "article", above.main or name == "main", aside))
     flush()
     close(0, size)
+    blocks = [b for b in blocks if not b["aside"]] or blocks
     for region in ("article", "main"):
         if any(b[region] for b in blocks):
             return [(b["text"], b["nodes"]) for b in blocks if b[region]], True
@@ -140,8 +156,8 @@ def extract_text(pages: DataFrame, loose_share: float = 0.1, article_share: floa
     """Main text of every page: ``page_id``, ``url``, ``text`` and ``n_chars``.
 
     ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored. Menus, page
-    headers and footers, sidebars, notices, adverts, forms, comments, scripts and styles go
-    by their markup. Then element subtrees are counted per host over pages of different
+    headers and footers, sidebars, notices, adverts, comments, the controls of forms, scripts
+    and styles go by their markup. Then element subtrees are counted per host over pages of different
     content (copies of a page count once), and a subtree that recurs on at least
     ``least_pages`` of them and on ``loose_share`` of the host's pages goes as part of the
     site's template; inside a marked article it takes ``article_share``. White space in a

@@ -163,6 +163,23 @@ def test_page_text(spark):
     assert got[20][0] == "Head\n\nInner text" and got[21] == got[22] == ("", 0)
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content with-sidebar'>{}</div>",
+    "<div class='elementor-widget-container'>{}</div>",
+    "<article class='post comment-status-open'>{}</article>",
+    "<main class='widget'>{}</main>",
+    "<div class='widget'><i>Side</i><article>{}</article></div><p>Other</p>",
+    "<form action='/'><label>Search</label><input><button>Go</button>{}</form>",
+    "<article>{}</article><div class='comments-area'><article>First!</article></div><aside><article>Teaser</article></aside>",
+    "<article>{}<div id='comments'><article class='comment'>First!</article></div></article>",
+    "<div class='site-footer'>Foot</div><div class='ad'>Buy</div><div class='cookie-banner'>Cookies</div>{}",
+    "<aside><article>{}</article></aside>",
+])
+def test_page_text_survives_names_around_it(page):
+    text = "The whole story."
+    assert [t for t, _ in html_text.parse(f"<html><body class='sidebar'>{page.format(f'<p>{text}</p>')}</body></html>")[0]] == [text]
+
+
 def test_fingerprints(spark):
     texts = ODD + [prose(1, 200), prose(1, 200), prose(1, 200) + " changed", prose(2, 200)]
     prints = fingerprints.add_fingerprints(table(spark, texts), "doc_id", {"text": "fingerprint"})
