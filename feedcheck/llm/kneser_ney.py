@@ -1,35 +1,42 @@
 """Interpolated Kneser-Ney models over small units, learned and joined in Spark.
 
-Units are numbers below 4,096 (letters, or kinds of words). A model ends as one sorted hash
-array per order, whose size is bounded, so that tasks can score whole texts by themselves.
+Units are small numbers (letters, or kinds of words). A model is one table per order, keyed by
+the whole run of units, and grows with its corpus. Tasks hold a small model as sorted arrays and
+score whole texts by themselves; the runs of texts are joined with the tables of a larger one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedcheck.runtime import materialize
 
 UNIT_BITS = 12
-HASH_BITS = 22  # each order keeps at most 2 ** HASH_BITS entries, whatever the corpus holds
+ARRAY_BYTES = 128 << 20  # models above this size stay in their tables
 GAP = 32  # the unit between words and texts
 UNSEEN = -2.0  # log weight of falling back past an order that no label has seen
 
 Units = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
+Verdict = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], pa.RecordBatch]
 
 
-def grams(codes: np.ndarray, order: int) -> np.ndarray:
-    """The run of ``order`` units ending at each place; gaps precede the first."""
+def grams(codes: np.ndarray, ends: np.ndarray, order: int) -> np.ndarray:
+    """The run of ``order`` units ending at each place; gaps precede the first of each text."""
     out = np.zeros(len(codes), np.int64)
     padded = np.concatenate([np.full(order - 1, GAP, np.int64), codes.astype(np.int64)])
     for i in range(order):
         out = (out << UNIT_BITS) | padded[i : i + len(codes)]
+    starts = np.concatenate([[0], ends[:-1]])
+    for i in range(1, order):
+        at = (starts + i - 1)[starts + i - 1 < ends]
+        gaps = sum(GAP << (UNIT_BITS * j) for j in range(i, order))
+        out[at] = out[at] & ((1 << (UNIT_BITS * i)) - 1) | gaps
     return out
 
 
@@ -45,7 +52,7 @@ def gram_counts(docs: DataFrame, label: str, order: int, units: Units) -> DataFr
             for name, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 table.setdefault(name, []).append(text)
             for name, texts in table.items():
-                found, n = np.unique(grams(units(texts)[0], order), return_counts=True)
+                found, n = np.unique(grams(*units(texts), order), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array([name] * len(found)), pa.array(found), pa.array(n)], names=["label", "gram", "n"])
 
     rows = docs.where(F.col(label).isNotNull() & F.col("text").isNotNull())
@@ -82,80 +89,146 @@ def kneser_ney(counts: DataFrame, order: int) -> list[DataFrame]:
     return tables[::-1]
 
 
-def _slot(keys):
-    """Hash of runs of units, a column or an array; some share one of the 2 ** HASH_BITS values."""
-    return (keys % 2147483629) * 1640531527 % 2147483647 % (1 << HASH_BITS)
-
-
 @dataclass
 class Model:
-    """Sorted hash arrays per order, one column of log probabilities per label."""
+    """Per order the runs that any label has seen and their log probabilities under every label.
+
+    They are in ``runs`` (sorted) and ``scores``, or in ``tables`` if they are too large for that.
+    """
 
     labels: list[str]
     units: Units
-    hashes: list[np.ndarray]
-    scores: list[np.ndarray]
+    order: int
+    runs: list[np.ndarray] = field(default_factory=list)
+    scores: list[np.ndarray] = field(default_factory=list)
+    tables: list[DataFrame] = field(default_factory=list)
 
     def entropies(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Cross-entropy per unit of each text under each label, and how many units are no gaps."""
         codes, ends = self.units(texts)
-        total = np.zeros((len(codes) + 1, len(self.labels)), np.float64)
+        starts = np.concatenate([[0], ends[:-1]])
+        seen = np.concatenate([[0], np.cumsum(codes != GAP)])
+        total = np.zeros((len(codes) + 1, max(len(self.labels), 1)), np.float64)
         open_places = np.arange(len(codes))
-        runs = grams(codes, len(self.hashes))
-        for k in range(len(self.hashes), 0, -1):
-            slots = _slot(runs[open_places] & ((1 << (UNIT_BITS * k)) - 1))
-            at = np.minimum(np.searchsorted(self.hashes[k - 1], slots), len(self.hashes[k - 1]) - 1)
-            known = self.hashes[k - 1][at] == slots
+        runs = grams(codes, ends, self.order)
+        for k in range(len(self.runs), 0, -1):
+            wanted = runs[open_places] & ((1 << (UNIT_BITS * k)) - 1)
+            at = np.minimum(np.searchsorted(self.runs[k - 1], wanted), len(self.runs[k - 1]) - 1)
+            known = self.runs[k - 1][at] == wanted
             total[open_places[known] + 1] += self.scores[k - 1][at[known]]
             open_places = open_places[~known]
             total[open_places + 1] += UNSEEN
         np.cumsum(total, axis=0, out=total)
-        starts = np.concatenate([[0], ends[:-1]])
-        size = np.maximum(ends - starts, 1)
-        seen = np.concatenate([[0], np.cumsum(codes != GAP)])
-        return (total[starts] - total[ends]) / size[:, None], seen[ends] - seen[starts]
-
-
-def _arrays(tables: list[DataFrame], labels: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Full log probabilities of every run that any label has seen, under every label."""
-    hashes, scores = [], []
+        return (total[starts] - total[ends]) / np.maximum(ends - starts, 1)[:, None], seen[ends] - seen[starts]
+
+    def judge(self, rows: DataFrame, verdict: Verdict, schema: str) -> DataFrame:
+        """``verdict`` of every text, given its other columns, its entropies and its number of units.
+
+        ``text`` is the last column of ``rows``.
+        """
+        if self.tables:
+            size = len(self.labels)
+
+            def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for batch in batches:
+                    entropy = batch.column(batch.num_columns - 2).flatten().to_numpy().reshape(-1, size)
+                    yield verdict(batch.select(batch.schema.names[:-2]), entropy, batch.column(batch.num_columns - 1).to_numpy())
+
+            return self._joined(rows).mapInArrow(judged, schema)
+        shared = rows.sparkSession.sparkContext.broadcast(replace(self, tables=[]))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for first in range(0, batch.num_rows, 250):
+                    part = batch.slice(first, 250)
+                    entropy, n = shared.value.entropies([t or "" for t in part.column("text").to_pylist()])
+                    yield verdict(part.select(part.schema.names[:-1]), entropy, n)
+
+        return rows.mapInArrow(run, schema)
+
+    def _joined(self, rows: DataFrame) -> DataFrame:
+        """The columns of ``rows`` but the text, then entropies and number of units, by joins on the run."""
+        units, order, size = self.units, self.order, len(self.labels)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for first in range(0, batch.num_rows, 250):
+                    part = batch.slice(first, 250)
+                    codes, ends = units([t or "" for t in part.column("text").to_pylist()])
+                    runs = np.split(grams(codes, ends, order), ends[:-1])
+                    counted = [np.unique(x, return_counts=True) for x in runs]
+                    offsets = pa.array(np.cumsum([0, *(len(x) for x, _ in counted)]), pa.int32())
+                    lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(x))) for x in zip(*counted, strict=True)]
+                    n = [int(np.count_nonzero(x != GAP)) for x in np.split(codes, ends[:-1])]
+                    kept = [part.column(i) for i in range(part.num_columns) if part.schema.names[i] != "text"]
+                    yield pa.RecordBatch.from_arrays([*kept, *lists, pa.array(n, pa.int64())], names=[*(x for x in part.schema.names if x != "text"), "_runs", "_times", "_n"])
+
+        kept = [(name, kind) for name, kind in rows.dtypes if name != "text"]
+        known = "".join(f"`{name}` {kind}, " for name, kind in kept)
+        counted = rows.mapInArrow(run, f"{known}_runs array<long>, _times array<long>, _n long")
+        counted = materialize(counted.withColumn("_row", F.monotonically_increasing_id()), "runs")
+        each = counted.select("_row", F.explode(F.arrays_zip("_runs", "_times")).alias("x")).select("_row", F.col("x._runs").alias("gram"), F.col("x._times").alias("times"))
+        found, choices = each.select("gram").distinct(), []
+        for k in range(order, 0, -1):
+            table = self.tables[k - 1].select(F.col("gram").alias(f"gram{k}"), F.col("scores").alias(f"scores{k}"))
+            found = found.join(table, F.col("gram").bitwiseAND(F.lit((1 << (UNIT_BITS * k)) - 1)) == F.col(f"gram{k}"), "left")
+            choices.append(F.transform(f"scores{k}", _plus(UNSEEN * (order - k))))
+        found = found.select("gram", F.coalesce(*choices, F.array_repeat(F.lit(UNSEEN * order), size)).alias("scores"))
+        sums = [-F.sum(F.col("times") * F.col("scores")[i]) / F.sum("times") for i in range(size)]
+        entropies = each.join(found, "gram").groupBy("_row").agg(F.array(*sums).alias("_entropies"))
+        return counted.join(entropies, "_row").select(*(f"`{name}`" for name, _ in kept), "_entropies", "_n")
+
+
+def _plus(weight: float) -> Callable[[Column], Column]:
+    return lambda score: score.cast("double") + weight
+
+
+def _log_probabilities(tables: list[DataFrame], labels: list[str]) -> list[DataFrame]:
+    """Per order ``(gram, scores)``: every run that any label has seen, under every label."""
+    found: list[DataFrame] = []
     size = len(labels)
     for k, table in enumerate(tables, 1):
-        table = table.join(_numbers(table, labels), "label").withColumn("slot", _slot(F.col("gram")))
+        table = table.join(_numbers(table, labels), "label")
         each = [(f"{name[0]}{i}", F.when(F.col("number") == i, F.col(name))) for name in ("discounted", "backoff") for i in range(size)]
-        wide = table.groupBy("slot").agg(F.max("gram").alias("gram"), *(F.max(value).alias(name) for name, value in each))
-        contexts = None
+        wide = table.groupBy("gram").agg(*(F.max(value).alias(name) for name, value in each))
+        lower = [F.lit(1.0 / (1 << UNIT_BITS))] * size
         if k > 1:
             context = F.shiftright("gram", UNIT_BITS)
             contexts = table.select(context.alias("context"), "number", "backoff").groupBy("context").agg(
                 *(F.max(F.when(F.col("number") == i, F.col("backoff"))).alias(f"c{i}") for i in range(size))
             )
+            below = found[-1].select(F.col("gram").alias("below"), F.col("scores").alias("lower"))
             wide = wide.withColumn("context", context).join(contexts, "context")
-        columns = [F.coalesce(f"d{i}", F.lit(0.0)).alias(f"d{i}") for i in range(size)]
-        columns += [F.coalesce(f"b{i}", *([f"c{i}"] if contexts else []), F.lit(1.0)).alias(f"w{i}") for i in range(size)]
-        found = wide.select("slot", "gram", *columns).toArrow().sort_by("slot").to_pandas()
-        d = found[[f"d{i}" for i in range(size)]].to_numpy()
-        w = found[[f"w{i}" for i in range(size)]].to_numpy()
-        lower = np.full((len(found), size), 1.0 / (1 << UNIT_BITS))
-        if k > 1:
-            slots = _slot(found["gram"].to_numpy() & ((1 << (UNIT_BITS * (k - 1))) - 1))
-            at = np.minimum(np.searchsorted(hashes[-1], slots), len(hashes[-1]) - 1)
-            lower = np.exp(scores[-1][at])
-        hashes.append(found["slot"].to_numpy())
-        scores.append(np.log(d + w * lower).astype(np.float32))
-    return hashes, scores
+            wide = wide.withColumn("below", F.col("gram").bitwiseAND(F.lit((1 << (UNIT_BITS * (k - 1))) - 1))).join(below, "below")
+            lower = [F.exp(F.col("lower")[i]) for i in range(size)]
+        weights = [F.coalesce(f"b{i}", *([f"c{i}"] if k > 1 else []), F.lit(1.0)) for i in range(size)]
+        scores = [F.log(F.coalesce(f"d{i}", F.lit(0.0)) + weights[i] * lower[i]).cast("float") for i in range(size)]
+        found.append(materialize(wide.select("gram", F.array(*scores).alias("scores")), f"scores-{k}"))
+    return found
 
 
 def _numbers(table: DataFrame, labels: list[str]) -> DataFrame:
     return F.broadcast(table.sparkSession.createDataFrame([(name, i) for i, name in enumerate(labels)], "label string, number int"))
 
 
-def learn(docs: DataFrame, label: str, order: int, units: Units) -> Model:
+def learn(docs: DataFrame, label: str, order: int, units: Units, array_bytes: int = ARRAY_BYTES) -> Model:
     """Learn one model per value of ``label`` from all texts that have one.
 
-    Counting, discounts and contexts are Spark aggregations and joins, sharded by run. What
-    reaches the driver are the hash arrays, whose size HASH_BITS bounds.
+    Counting, discounts, contexts and probabilities are Spark aggregations and joins, sharded by
+    run. Only a model of at most ``array_bytes`` is collected; scores are the same either way.
     """
     counts = materialize(gram_counts(docs, label, order, units), "grams")
     labels = sorted(r.label for r in counts.select("label").distinct().collect())
-    return Model(labels, units, *(_arrays(kneser_ney(counts, order), labels) if labels else ([], [])))
+    model = Model(labels, units, order)
+    if not labels:
+        return model
+    tables = _log_probabilities(kneser_ney(counts, order), labels)
+    if sum(t.count() for t in tables) * (8 + 4 * len(labels)) > array_bytes:
+        return replace(model, tables=tables)
+    for table in tables:
+        found = table.toArrow().combine_chunks()
+        runs = found["gram"].to_numpy()
+        by_run = np.argsort(runs)
+        model.runs.append(runs[by_run])
+        model.scores.append(found["scores"].combine_chunks().flatten().to_numpy().reshape(-1, len(labels))[by_run])
+    return model

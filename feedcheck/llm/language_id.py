@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -71,34 +70,27 @@ def identify(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = (),
     (wider for short texts) above what is usual for the language. Ties go to the first
     language by name; with no language learned every text is ``und``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        for batch in batches:
-            for first in range(0, batch.num_rows, 250):
-                part = batch.slice(first, 250)
-                texts = [t or "" for t in part.column("text").to_pylist()]
-                if model.models.labels:
-                    entropy, n = model.models.entropies(texts)
-                    best = entropy.argmin(1)
-                    least = entropy[np.arange(len(texts)), best]
-                    weight = np.minimum(np.maximum(n, 1), 200)[:, None]
-                    score = 1 / np.exp(np.minimum((least[:, None] - entropy) * weight, 0)).sum(1)
-                    limit = model.typical[best] + tolerance * model.spread[best] * (1 + 10 / np.sqrt(np.maximum(n, 1)))
-                    named = np.where(n > 0, np.array(model.models.labels, object)[best], "und")
-                else:
-                    n = least = score = limit = np.zeros(len(texts))
-                    named = np.full(len(texts), "und", object)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        *(part.column(i) for i in range(part.num_columns - 1)), pa.array(named, pa.string()),
-                        pa.array(np.where(n > 0, score, 0.0)), pa.array(least.astype(float)), pa.array(n.astype(np.int64)),
-                        pa.array((n > 0) & (least <= limit)),
-                    ],
-                    names=[*part.schema.names[:-1], "lang_pred", "score", "entropy", "n_letters", "accepted"],
-                )
+    labels, typical, spread = model.models.labels, model.typical, model.spread
+
+    def verdict(part: pa.RecordBatch, entropy: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        if labels:
+            best = entropy.argmin(1)
+            least = entropy[np.arange(len(n)), best]
+            weight = np.minimum(np.maximum(n, 1), 200)[:, None]
+            score = 1 / np.exp(np.minimum((least[:, None] - entropy) * weight, 0)).sum(1)
+            limit = typical[best] + tolerance * spread[best] * (1 + 10 / np.sqrt(np.maximum(n, 1)))
+            named = np.where(n > 0, np.array(labels, object)[best], "und")
+        else:
+            n = least = score = limit = np.zeros(len(n))
+            named = np.full(len(n), "und", object)
+        return pa.RecordBatch.from_arrays(
+            [
+                *part.columns, pa.array(named, pa.string()), pa.array(np.where(n > 0, score, 0.0)), pa.array(least.astype(float)),
+                pa.array(n.astype(np.int64)), pa.array((n > 0) & (least <= limit)),
+            ],
+            names=[*part.schema.names, "lang_pred", "score", "entropy", "n_letters", "accepted"],
+        )
 
     chosen = docs.select("doc_id", *keep, "text")
     known = ", ".join(f"`{n}` {t}" for n, t in chosen.dtypes[:-1])
-    return chosen.mapInArrow(run, f"{known}, lang_pred string, score double, entropy double, n_letters long, accepted boolean")
+    return model.models.judge(chosen, verdict, f"{known}, lang_pred string, score double, entropy double, n_letters long, accepted boolean")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -107,31 +106,22 @@ def score(docs: DataFrame, model: QualityModel, steady: int = STEADY) -> DataFra
     have a null entropy. A language without trusted text is judged by the language whose
     model fits best, or accepted if there is no model at all.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        numbers = {name: i for i, name in enumerate(model.models.labels)}
-        for batch in batches:
-            for first in range(0, batch.num_rows, 250):
-                part = batch.slice(first, 250)
-                texts = [t or "" for t in part.column("text").to_pylist()]
-                if numbers:
-                    entropy, n = model.models.entropies(texts)
-                    own = np.array([numbers.get(name, -1) for name in part.column("lang").to_pylist()])
-                    own = np.where(own < 0, entropy.argmin(1), own)
-                    typical = model.typical[own]
-                    value = (entropy[np.arange(len(texts)), own] * n + typical * steady) / (n + steady)
-                    fine = (n > 0) & (value <= model.limits[own])
-                else:
-                    n = np.array([len(t.split()) for t in texts])
-                    value, fine = np.zeros(len(texts)), n > 0
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("lang"), pa.array(n.astype(np.int64)), pa.array(value.astype(float), mask=n == 0), pa.array(fine)],
-                    names=["doc_id", "lang", "n_words", "entropy", "accepted"],
-                )
+    labels, usual, limits = model.models.labels, model.typical, model.limits
+    numbers = {name: i for i, name in enumerate(labels)}
+
+    def verdict(part: pa.RecordBatch, entropy: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        value, fine = np.zeros(len(n)), n > 0
+        if numbers:
+            own = np.array([numbers.get(name, -1) for name in part.column("lang").to_pylist()], np.int64)
+            own = np.where(own < 0, entropy.argmin(1), own)
+            value = (entropy[np.arange(len(n)), own] * n + usual[own] * steady) / (n + steady)
+            fine = (n > 0) & (value <= limits[own])
+        return pa.RecordBatch.from_arrays(
+            [*part.columns, pa.array(n.astype(np.int64)), pa.array(value.astype(float), mask=n == 0), pa.array(fine)],
+            names=["doc_id", "lang", "n_words", "entropy", "accepted"],
+        )
 
     rows = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), "text")
     kind = dict(docs.dtypes)["doc_id"]
-    found = rows.mapInArrow(run, f"doc_id {kind}, lang string, n_words long, entropy double, accepted boolean")
+    found = model.models.judge(rows, verdict, f"doc_id {kind}, lang string, n_words long, entropy double, accepted boolean")
     return found.withColumn("perplexity", F.exp("entropy"))

@@ -6,11 +6,12 @@ import textwrap
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from feedcheck.llm import (
-    encoding, fingerprints, html_text, language_id, licenses, near_duplicates, packing, pieces, quality, token_store, top_k,
+    encoding, fingerprints, html_text, kneser_ney, language_id, licenses, near_duplicates, packing, pieces, quality, token_store, top_k,
 )
 
 ODD = [None, "", " ", "a", "a  b", "éè 中文字 \U0001f600", "x" * 3000, "tab\tand\nline", "  two   three  "]
@@ -130,6 +131,27 @@ def test_languages_held_out(spark):
     assert {r.lang_pred for r in language_id.identify(docs, language_id.train(docs.limit(0))).collect()} == {"und"}
 
 
+def test_runs_are_told_apart_however_large_the_model(spark):
+    rows = [(i, prose(i, 40, ["kalo", "mira", "tusen", "жизнь", "дом"]), "ab"[i % 2]) for i in range(40)] + [(40, None, "a"), (41, "zq xw", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    small = kneser_ney.learn(docs, "lang", 4, language_id.letters)
+    large = kneser_ney.learn(docs, "lang", 4, language_id.letters, array_bytes=0)
+    assert large.tables and not small.tables
+
+    def verdict(part, entropy, n):
+        return pa.RecordBatch.from_arrays([part.column(0), pa.array(list(entropy)), pa.array(n)], names=["doc_id", "entropy", "n"])
+
+    found = [{r.doc_id: (*r.entropy, r.n) for r in m.judge(docs.select("doc_id", "text"), verdict, "doc_id long, entropy array<double>, n long").collect()} for m in (small, large)]
+    assert found[0].keys() == found[1].keys() == set(range(42))
+    assert all(found[0][i] == pytest.approx(found[1][i], abs=1e-5) for i in found[0])
+
+
+def test_unseen_runs_count_as_unseen(spark):
+    model = kneser_ney.learn(spark.createDataFrame([("укhц", "a")], "text string, lang string"), "lang", 4, language_id.letters)
+    entropy = model.entropies(["mtлx"])[0][0, 0]  # four new letters and the known gap after them
+    assert entropy * 5 == pytest.approx(-(4 * 4 + 3) * kneser_ney.UNSEEN - model.scores[0][0, 0], abs=1e-4)
+
+
 def test_quality_separates_junk(spark):
     fine = [(i, prose(i, 60).replace("0", "") + ".", "en") for i in range(60)]
     junk = [(100, prose(1, 60).upper() + "!!", "en"), (101, "### ".join(prose(2, 60).split()), "en"), (102, "same " * 80, "en"), (103, None, "en"), (104, "", None)]
