@@ -5,12 +5,13 @@ Tokenizer files are read from the folder that the environment variable TOKENIZER
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedcheck.llm import html_text, language_id, licenses, near_duplicates, packing, pieces, quality, token_store, top_k
+from feedcheck.llm import html_text, language_id, lexical_search, licenses, near_duplicates, packing, pieces, quality, token_store, top_k, warc
 from feedcheck.runtime import run_dir
 
 END_ID = 2
@@ -90,3 +91,16 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices found in documents."""
     return licenses.scan_licenses(_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all web pages and read the archives back: each page's payload and record."""
+    store = run_dir(spark, "archive")
+    pages = _table(spark, folder, "pages").select("page_id", "url", F.col("html").alias("payload"))
+    warc.write_warc(pages, store, dt.datetime(2025, 1, 1))
+    return warc.read_warc(spark, store).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "problem")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that fit each benchmark item best by its terms."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
