@@ -136,17 +136,14 @@ class Members:
         return bool(self.packed)
 
     def _more(self) -> None:
-        while True:
-            if self.member.eof:
-                raise EOFError("the record ends early")
-            self.packed = self.packed or self.source.read(PIECE)
-            if not self.packed:
-                raise EOFError("the file ends inside a record")
-            piece = self.member.decompress(self.packed, PIECE)
-            self.packed = self.member.unused_data if self.member.eof else self.member.unconsumed_tail
-            self.plain += piece
-            if piece:
-                return
+        """Decompress one more piece, which is empty where only the member's checksum was left."""
+        if self.member.eof:
+            raise EOFError("the record ends early")
+        self.packed = self.packed or self.source.read(PIECE)
+        if not self.packed:
+            raise EOFError("the file ends inside a record")
+        self.plain += self.member.decompress(self.packed, PIECE)
+        self.packed = self.member.unused_data if self.member.eof else self.member.unconsumed_tail
 
     def fields(self) -> dict[str, str]:
         """A first line and the named fields up to an empty line; the first line is under ''."""

@@ -63,3 +63,11 @@ def test_damage_is_reported_after_the_records_before_it():
     forged = gzip.compress(gzip.decompress(one).replace(b"x" * 5000, b"y" * 5000))
     (only,) = warc.records(io.BytesIO(forged))
     assert only[0] == 1 and "digest" in only[7]
+
+
+def test_records_may_end_anywhere_in_what_is_read_at_once(monkeypatch):
+    data = b"".join(warc.record(i, "http://a.test/", b"body %d" % i * i, None, "2025-01-01T00:00:00Z") for i in range(9))
+    for piece in (1, 2, 3, 7, 64, 1000):
+        monkeypatch.setattr(warc, "PIECE", piece)
+        found = list(warc.records(io.BytesIO(data)))
+        assert [(r[0], r[6], r[7]) for r in found] == [(i, b"body %d" % i * i, None) for i in range(9)]
