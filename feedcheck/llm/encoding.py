@@ -16,9 +16,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 ENCODED_CHARS = 500_000  # given to the tokenizer at once; its results take far more memory than ids
 JOINED = 16
+_CASELESS = bytes(b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b for b in range(256))
 
 
 class WordEncoder:
@@ -27,10 +28,12 @@ class WordEncoder:
     ``encode_many`` maps strings to lists of ids. ``joint`` is what precedes every word but
     a text's first; ``whole`` says which texts must be encoded in one go. ``glue`` stands
     between words that are encoded together: it gives one id of its own and changes no other.
+    ``plain`` may replace characters by others that the encoder treats alike, so that fewer
+    distinct words are left.
     """
 
-    def __init__(self, encode_many: Callable, joint: str, glue: str, whole: Callable[[str], bool]):
-        self.encode_many = encode_many
+    def __init__(self, encode_many: Callable, joint: str, glue: str, whole: Callable[[str], bool], plain: Callable[[str], str] | None = None):
+        self.encode_many, self.plain = encode_many, plain
         self.joint, self.glue, self.whole = joint, glue, whole
         one = encode_many([joint + "a"])[0]
         both = encode_many([f"{joint}a{glue}{joint}a"])[0]
@@ -62,7 +65,7 @@ class WordEncoder:
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; a null text has none."""
         alone = [i for i, t in enumerate(texts) if t and self.whole(t)]
-        split = list(texts)
+        split = [t and self.plain(t) for t in texts] if self.plain else list(texts)
         for i in alone:
             split[i] = None
         lists = pc.split_pattern(pa.array(split, pa.large_string()), " ")
@@ -96,23 +99,33 @@ class WordEncoder:
 
 @functools.cache
 def json_encoder(path: str) -> WordEncoder:
-    """Encoder for a tokenizers JSON file, without special tokens; kept per worker.
+    """Encoder for a tokenizers JSON file; kept per worker.
 
-    Vocabularies that drop white space take words alone; byte-level ones keep a word's
-    leading space with it.
+    No special tokens are added, but those that a text spells out are recognised, as the
+    tokenizer does by default; such texts are encoded whole. Vocabularies that drop white space
+    and case take words alone; byte-level ones keep a word's leading space with it.
     """
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+
+    def spelt_out(text: str) -> bool:
+        return any(token in text for token in added)
 
     def encode_many(texts: list[str]) -> list[list[int]]:
         return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     if encode_many([" "])[0]:
-        return WordEncoder(encode_many, " ", "\n", lambda t: "  " in t or "\xa0" in t)
-    return WordEncoder(encode_many, "", " \0 ", lambda t: False)
+        return WordEncoder(encode_many, " ", "\n", lambda t: "  " in t or "\xa0" in t or spelt_out(t))
+    caseless = encode_many(["A"]) == encode_many(["a"])
+    return WordEncoder(encode_many, "", " \0 ", spelt_out, _lower_and_spaced if caseless else None)
+
+
+def _lower_and_spaced(text: str) -> str:
+    """A-Z in lower case and ASCII white space as spaces."""
+    return text.encode("utf-8", "surrogatepass").translate(_CASELESS).decode("utf-8", "surrogatepass")
 
 
 @functools.cache

@@ -84,9 +84,9 @@ def test_words_encode_as_whole_texts(name):
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_file(f"{TOKENIZERS}/{name}")
-    library.encode_special_tokens = True
     r = random.Random(5)
-    texts = ODD + ["".join(r.choice(" ab\n\t'1.éΣs\0\xa0") for _ in range(r.randint(0, 30))) for _ in range(3000)]
+    texts = [*ODD, "see <|endoftext|> here", "<|startoftext|>A\nB", "İΣ 'S x'T"]
+    texts += ["".join(r.choice(" aB\n\t'1.éΣsT\0\xa0") for _ in range(r.randint(0, 30))) for _ in range(3000)]
     got = encoding.json_encoder(f"{TOKENIZERS}/{name}")(texts)
     want = [e.ids for e in library.encode_batch([t or "" for t in texts], add_special_tokens=False)]
     assert [np.frombuffer(g, "<u4").tolist() for g in got] == want
