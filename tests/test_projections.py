@@ -36,6 +36,21 @@ def test_transform_computing_with_line_runs_per_file(spark):
     assert {tuple(r) for r in per_file.select(*[c for c in per_file.columns]).collect()} == one
 
 
+def test_each_file_is_transformed_by_itself(spark):
+    rows = spark.createDataFrame([(p, n, f"{p}{n}") for p in "ab" for n in (2, 3, 5)], "path string, line_no long, invoice_id string")
+
+    def run(select):
+        return sorted(tuple(r) for r in projections.run_transform(spark, rows, select).collect())
+
+    numbered = run("SELECT invoice_id, row_number() OVER (ORDER BY Linha DESC) AS n FROM viewdelta")
+    assert numbered == [(p, f"{p}{line}", n) for p in "ab" for line, n in ((2, 3), (3, 2), (5, 1))]
+    assert run("SELECT invoice_id FROM viewdelta ORDER BY Linha LIMIT 1;") == [("a", "a2"), ("b", "b2")]
+    last = "SELECT invoice_id FROM viewdelta WHERE Linha = (SELECT max(Linha) FROM viewdelta WHERE invoice_id < 'b3')"
+    assert run(last) == [("a", "a5"), ("b", "b2")]
+    assert run("SELECT count(*) AS n FROM viewdelta") == [("a", 3), ("b", 3)]
+    assert run("WITH v AS (SELECT max(Linha) AS m FROM viewdelta) SELECT m FROM v") == [("a", 5), ("b", 5)]
+
+
 def test_audit_columns(spark):
     names = spark.createDataFrame([("a.csv", "A_STORED.csv")], "path string, stored_name string")
     out = projections.add_audit_columns(lines(spark), names, dt.datetime(2025, 3, 1, 1, 30, 0)).collect()
