@@ -1,120 +1,161 @@
-"""Delivered workbooks (.xlsx): the first sheet read as strings on the executors.
-
-A workbook is a zip archive and cannot be split, so each file is parsed whole by one
-task (parallelism is per file). Files are listed and read by Spark's ``binaryFile``
-source; ``mapInPandas`` parses each one with the standard library's ``zipfile`` and
-XML parser and emits one row per data row. The first sheet row is the header; data
-rows are numbered from 1. Shared strings, inline strings and skipped cells are
-handled; numbers (including date serials) are kept as their stored text.
+"""Delivered workbooks (.xlsx): the first sheet as strings, by a data source of its own.
+
+A workbook is a zip archive and cannot be split, so each is a partition. Its sheet is parsed as
+a stream and rows are handed on in small batches, so a task holds a batch and the workbook's
+shared strings, however many or long its rows are. The first sheet row is the header; data rows
+are numbered from 1. Cells are kept as their stored text, date serials included.
 """
 
 from __future__ import annotations
 
-import io
+import fnmatch
 import posixpath
 import re
 import xml.etree.ElementTree as ET
 import zipfile
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
-_REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-_PKG_REL = {"r": "http://schemas.openxmlformats.org/package/2006/relationships"}
-_CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
+_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_OFFICE = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
+_PACKAGE = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+_ESCAPED = re.compile("_x([0-9A-Fa-f]{4})_")  # how strings hold characters that XML cannot
+BATCH_CHARS = 4_000_000
 
-WORKBOOK_ROWS_SCHEMA = "path string, line_no long, header array<string>, fields array<string>"
+ROWS_SCHEMA = "path string, line_no long, header array<string>, fields array<string>"
+_ARROW = pa.schema([("path", pa.string()), ("line_no", pa.int64()), ("header", pa.list_(pa.string())), ("fields", pa.list_(pa.string()))])
 
 
 def _column_index(letters: str) -> int:
     n = 0
     for ch in letters:
-        n = n * 26 + (ord(ch) - ord("A") + 1)
+        n = n * 26 + ord(ch) - 64
     return n - 1
 
 
-def _text(el) -> str:
-    return "".join(t.text or "" for t in el.iter(f"{{{_NS['m']}}}t"))
+def _text(element) -> str:
+    """The text of a string item, without phonetic hints."""
+    parts = element.findall(f"{_MAIN}t") + element.findall(f"{_MAIN}r/{_MAIN}t")
+    return _ESCAPED.sub(lambda m: chr(int(m[1], 16)), "".join(t.text or "" for t in parts))
+
 
+def _elements(archive: zipfile.ZipFile, name: str, tag: str) -> Iterator[ET.Element]:
+    """The elements of one tag, each dropped once it has been used."""
+    with archive.open(name) as source:
+        above = []
+        for event, element in ET.iterparse(source, events=("start", "end")):
+            if event == "start":
+                above.append(element)
+                continue
+            above.pop()
+            if element.tag == _MAIN + tag:
+                yield element
+                above[-1].remove(element)
 
-def _first_sheet_name(z: zipfile.ZipFile) -> str:
-    wb = ET.fromstring(z.read("xl/workbook.xml"))
-    sheet = wb.find("m:sheets/m:sheet", _NS)
-    rid = sheet.get(f"{{{_REL_NS}}}id")
-    rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-    for rel in rels.findall("r:Relationship", _PKG_REL):
-        if rel.get("Id") == rid:
-            target = rel.get("Target")
-            return target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
+
+def _first_sheet(archive: zipfile.ZipFile) -> str:
+    sheet = ET.fromstring(archive.read("xl/workbook.xml")).find(f"{_MAIN}sheets/{_MAIN}sheet")
+    for link in ET.fromstring(archive.read("xl/_rels/workbook.xml.rels")).findall(f"{_PACKAGE}Relationship"):
+        if link.get("Id") == sheet.get(f"{_OFFICE}id"):
+            return posixpath.normpath(posixpath.join("/xl", link.get("Target"))).lstrip("/")
     return "xl/worksheets/sheet1.xml"
 
 
-def sheet_rows(content: bytes) -> list[list[str]]:
-    """The first sheet's rows as lists of cell texts ('' for skipped cells)."""
-    with zipfile.ZipFile(io.BytesIO(content)) as z:
-        shared: list[str] = []
-        if "xl/sharedStrings.xml" in z.namelist():
-            sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in sst.findall("m:si", _NS)]
-        sheet = ET.fromstring(z.read(_first_sheet_name(z)))
-    rows = []
-    for row in sheet.iter(f"{{{_NS['m']}}}row"):
-        cells: dict[int, str] = {}
-        for pos, c in enumerate(row.findall("m:c", _NS)):
-            ref = c.get("r")
-            m = _CELL_REF.match(ref or "")
-            idx = _column_index(m.group(1)) if m else pos
-            kind = c.get("t")
-            v = c.find("m:v", _NS)
-            if kind == "s" and v is not None:
-                val = shared[int(v.text)]
-            elif kind == "inlineStr":
-                is_ = c.find("m:is", _NS)
-                val = _text(is_) if is_ is not None else ""
-            else:
-                val = v.text if v is not None and v.text is not None else ""
-            cells[idx] = val
-        width = max(cells) + 1 if cells else 0
-        rows.append([cells.get(i, "") for i in range(width)])
-    return rows
-
-
-def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for b in batches:
-        out = []
-        for path, content in zip(b["path"], b["content"]):
-            rows = sheet_rows(bytes(content))
-            if not rows:
-                continue
-            header = rows[0]
-            for i, fields in enumerate(rows[1:], start=1):
-                out.append((path, i, header, fields))
-        yield pd.DataFrame(out, columns=["path", "line_no", "header", "fields"])
-
-
-def read_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
-    """One row per data row of every workbook under ``folder``: path, line_no, header, fields."""
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .select("path", "content")
-    )
-    return files.mapInPandas(_parse, WORKBOOK_ROWS_SCHEMA)
-
-
-def workbook_fields(rows: DataFrame) -> DataFrame:
-    """Long form: path, line_no, position, column_name (header cell, NULL beyond), value."""
-    return rows.select(
-        "path", "line_no", "header", F.posexplode("fields").alias("position", "value")
-    ).select(
-        "path",
-        "line_no",
-        F.col("position").cast("int").alias("position"),
-        F.get(F.col("header"), F.col("position")).alias("column_name"),
-        "value",
-    )
+def sheet_rows(source) -> Iterator[list[str]]:
+    """The first sheet's rows as lists of cell texts ('' for empty or skipped cells).
+
+    Rows without cells count, also those that the file leaves out between others.
+    """
+    with zipfile.ZipFile(source) as archive:
+        shared = []
+        if "xl/sharedStrings.xml" in archive.namelist():
+            shared = [_text(item) for item in _elements(archive, "xl/sharedStrings.xml", "si")]
+        number = None
+        for row in _elements(archive, _first_sheet(archive), "row"):
+            at = int(row.get("r") or (number or 0) + 1)
+            for _ in range(at - (at if number is None else number + 1)):
+                yield []
+            number, cells = at, []
+            for cell in row.findall(f"{_MAIN}c"):
+                letters = (cell.get("r") or "").rstrip("0123456789")
+                cells += [""] * ((_column_index(letters) if letters else len(cells)) - len(cells))
+                kind, value = cell.get("t"), cell.findtext(f"{_MAIN}v") or ""
+                inline = cell.find(f"{_MAIN}is")
+                if kind == "s" and value:
+                    value = shared[int(value)]
+                elif kind == "inlineStr":
+                    value = "" if inline is None else _text(inline)
+                elif kind == "str":
+                    value = _ESCAPED.sub(lambda m: chr(int(m[1], 16)), value)
+                cells.append(value)
+            yield cells
+
+
+class Workbook(InputPartition):
+    def __init__(self, path: str):
+        super().__init__(path)
+
+
+class WorkbookReader(DataSourceReader):
+    def __init__(self, folder: str, glob: str):
+        self.folder, self.glob = folder, glob
+
+    def partitions(self) -> list[Workbook]:
+        store, root = fs.FileSystem.from_uri(self.folder)
+        files = store.get_file_info(fs.FileSelector(root, recursive=True))
+        paths = sorted(f.path[len(root.rstrip("/")) + 1 :] for f in files if f.type == fs.FileType.File)
+        return [Workbook(p) for p in paths if fnmatch.fnmatchcase(p.rsplit("/", 1)[-1].lower(), self.glob)]
+
+    def read(self, partition: Workbook | None) -> Iterator[pa.RecordBatch]:
+        if partition is None:  # no workbook at all
+            return
+        store, root = fs.FileSystem.from_uri(self.folder)
+        path = partition.value
+        with store.open_input_file(f"{root}/{path}") as source:
+            rows = sheet_rows(source)
+            header = next(rows, None)
+            batch, size = [], 0
+            for number, fields in enumerate(rows, 1):
+                batch.append({"path": path, "line_no": number, "header": header, "fields": fields})
+                size += sum(map(len, fields)) + 20 * len(header)
+                if size >= BATCH_CHARS:
+                    yield pa.RecordBatch.from_pylist(batch, _ARROW)
+                    batch, size = [], 0
+            if batch:
+                yield pa.RecordBatch.from_pylist(batch, _ARROW)
+
+
+class WorkbookSource(DataSource):
+    """``spark.read.format("workbook").option("glob", "*.xlsx").load(folder)``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "workbook"
+
+    def schema(self) -> str:
+        return ROWS_SCHEMA
+
+    def reader(self, schema) -> WorkbookReader:
+        return WorkbookReader(self.options["path"], self.options.get("glob", "*.xlsx"))
+
+
+def read_workbooks(spark: SparkSession, folder: str, columns: tuple[str, ...], glob: str = "*.xlsx") -> DataFrame:
+    """Data rows of every workbook below ``folder`` as ``path, line_no`` and ``columns``.
+
+    ``path`` is relative to ``folder``, ``line_no`` the row's place below the header from 1, and
+    each column the cell under its name, null if it is empty or the sheet has no such column.
+    ``glob`` is compared with file names in lower case.
+    """
+    spark.dataSource.register(WorkbookSource)
+    rows = spark.read.format("workbook").option("glob", glob).load(folder)
+
+    def cell(name: str):
+        place = F.array_position("header", name).cast("int")
+        return F.when(place > 0, F.nullif(F.get("fields", place - 1), F.lit(""))).alias(name)
+
+    return rows.select("path", "line_no", *[cell(c) for c in columns])
