@@ -22,7 +22,7 @@ from feedcheck.functions import rules as R
 ROW_RULES = ("IsNull", "IsTipo", "ValoresIn", "IsCNPJCliente")
 FILE_RULES = ("IsChaveMD5", "IsEncoding", "IsHeader", "ColunasObrigatoriasTabela")
 
-_TEXT_SPEC = re.compile(r"^Texto([0-9]+)$")
+_TEXT_SPEC = re.compile(r"Texto([0-9]+)")
 _DATE_SPEC_PREFIX = "Data;"
 
 # A builder gets the column name, the rule argument and an accessor returning the
@@ -43,7 +43,7 @@ def type_spec_ok(spec: str | None) -> bool:
         return False
     if spec in ("Inteiro", "Float"):
         return True
-    m = _TEXT_SPEC.match(spec)
+    m = _TEXT_SPEC.fullmatch(spec)
     if m:
         return int(m.group(1)) > 0
     return spec.startswith(_DATE_SPEC_PREFIX) and spec[len(_DATE_SPEC_PREFIX):] in R.DATE_FORMATS
@@ -58,7 +58,7 @@ def _type_rule(window: DateWindow) -> RuleBuilder:
             return R.integer_code(value)
         if spec == "Float":
             return R.decimal_code(value)
-        m = _TEXT_SPEC.match(spec)
+        m = _TEXT_SPEC.fullmatch(spec)
         if m:
             return R.max_length_code(value, int(m.group(1)))
         return R.date_code(value, spec[len(_DATE_SPEC_PREFIX):], window.min_date, window.as_of)

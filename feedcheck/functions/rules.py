@@ -84,6 +84,13 @@ def decimal_code(value: Column) -> Column:
     return F.when(_present(value) & ~ok, F.lit(NOT_DECIMAL))
 
 
+def decimal_value(value: Column) -> Column:
+    """The decimal(18,2), rounded half up, of a text that ``decimal_code`` accepts; else NULL."""
+    core = F.regexp_extract(brazilian_number(value), _DECIMAL_SHAPE, 1)
+    read = F.coalesce(core.try_cast("decimal(18,2)"), F.lit(0).cast("decimal(18,2)"))
+    return F.when(_present(value) & decimal_code(value).isNull(), read)
+
+
 def _calendar_date(year: Column, month: Column, day: Column) -> Column:
     """The date for integer parts, or NULL when they do not name a real day."""
     first = F.when(month.between(1, 12), F.make_date(year, month, F.lit(1)))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedcheck.context import FeedContext
-from feedcheck.operators import binding, catalog, filechecks, history, keys, projections, queue, reports, validation
+from feedcheck.operators import binding, catalog, filechecks, history, keys, profiling, projections, queue, reports, validation
 from feedcheck.operators import rules as single
 from feedcheck.runtime import broadcast_if_small, materialize, run_dir
 from feedcheck.tables import BILLING_COLUMNS, Tables
@@ -68,6 +68,12 @@ def load_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.load_history(t.load_results, t.status_events)
 
 
+def repeated_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Files whose rows several runs appended to a target table, and how many rows are surplus."""
+    t = Tables(spark, folder)
+    return history.repeated_loads(t.load_results, t.status_events)
+
+
 def findings_delta(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return history.findings_delta(t.status_events, t.run_findings)
@@ -253,6 +259,12 @@ def scan_delimited(spark: SparkSession, folder: str) -> DataFrame:
     return binding.scan_delimited(FeedContext(spark, folder).landed)
 
 
+def infer_file_types(spark: SparkSession, folder: str) -> DataFrame:
+    """The type of every named column of every delivered text file, to draft rules from."""
+    fields = binding.scan_delimited(FeedContext(spark, folder).landed)
+    return profiling.infer_types(fields.filter(F.col("column_name").isNotNull()))
+
+
 def scan_headerless(spark: SparkSession, folder: str) -> DataFrame:
     return binding.scan_headerless(FeedContext(spark, folder).landed)
 
@@ -273,26 +285,18 @@ def apply_business_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_bad_values(spark: SparkSession, folder: str) -> DataFrame:
-    from feedcheck.operators import profiling
-
     return profiling.approx_distinct_bad_values(single.union_findings(Tables(spark, folder).billing_records))
 
 
 def approx_top_bad_values(spark: SparkSession, folder: str) -> DataFrame:
-    from feedcheck.operators import profiling
-
     return profiling.approx_top_bad_values(single.union_findings(Tables(spark, folder).billing_records))
 
 
 def approx_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    from feedcheck.operators import profiling
-
     return profiling.approx_length_quantiles(Tables(spark, folder).billing_records)
 
 
 def profile_feed_columns(spark: SparkSession, folder: str) -> DataFrame:
-    from feedcheck.operators import profiling
-
     c = FeedContext(spark, folder)
     return profiling.profile_feed_columns(c.lines.select("path", "line_no", *BILLING_COLUMNS), c.latest_by_path)
 

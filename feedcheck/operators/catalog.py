@@ -148,7 +148,7 @@ def check_rule_catalog(layout_rules: DataFrame, rule_defs: DataFrame, layouts: D
     r = layout_rules.join(F.broadcast(lay), "layout_id").join(F.broadcast(defs), "rule_id", "left")
     dt_ = F.col("data_type")
     spec_ok = dt_.isin("Inteiro", "Float", "Data;dd/MM/yyyy", "Data;yyyy-MM-dd HH:mm:ss") | dt_.rlike(
-        "^Texto[0-9]*[1-9][0-9]*$"
+        r"^Texto[0-9]*[1-9][0-9]*\z"
     )
     reason = (
         F.when(F.col("rule_name").isNull(), F.lit("UNKNOWN_RULE"))

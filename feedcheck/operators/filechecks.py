@@ -41,6 +41,12 @@ class LandedFiles:
         self.lines = lines
         self.file_map = file_map
 
+    def with_layouts(self, file_map: DataFrame) -> LandedFiles:
+        """The same lines, encodings and fields tied to other layouts."""
+        other = LandedFiles(self.lines, file_map)
+        other.encodings, other.parsed = self.encodings, self.parsed
+        return other
+
     @cached_property
     def delivered(self) -> DataFrame:
         """Layouts of the files that have lines; needs only the lines' paths."""

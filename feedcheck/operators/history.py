@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedcheck.operators import queue
+from feedcheck.runtime import broadcast_if_small
 
 
 def load_history(load_results: DataFrame, status_events: DataFrame) -> DataFrame:
@@ -59,6 +60,23 @@ def findings_delta(status_events: DataFrame, run_findings: DataFrame) -> DataFra
     return changed.select(*names, change.alias("change"), *finding)
 
 
+def repeated_loads(load_results: DataFrame, status_events: DataFrame) -> DataFrame:
+    """Registrations whose rows several runs appended to one target table.
+
+    Per target table and ``queue_id``: the runs in ascending order and ``surplus_rows``, all they
+    appended except what the latest run did. Copies of a result count once and refused loads not
+    at all. ``stored_name`` comes from the registration's latest event.
+    """
+    loads = load_results.distinct().filter("rows_loaded <> 0").groupBy("target_table", "queue_id").agg(
+        F.sort_array(F.collect_list("run_id")).alias("run_ids"),
+        (F.sum("rows_loaded") - F.max_by("rows_loaded", "run_id")).cast("long").alias("surplus_rows"),
+    )
+    loads = loads.filter(F.size("run_ids") > 1)
+    events = status_events.join(broadcast_if_small(loads.select("queue_id").distinct()), "queue_id", "left_semi")
+    names = events.groupBy("queue_id").agg(F.max_by("stored_name", "event_id").alias("stored_name"))
+    return loads.join(names, "queue_id", "left").select("target_table", "queue_id", "stored_name", "run_ids", "surplus_rows")
+
+
 # Reference SQL (DuckDB), used as test oracles.
 
 LOAD_HISTORY_SQL = r"""
@@ -93,3 +111,11 @@ WITH v AS (
 SELECT *, 'APPEARED' AS change FROM (SELECT * FROM l EXCEPT SELECT * FROM e)
 UNION ALL SELECT *, 'DISAPPEARED' FROM (SELECT * FROM e EXCEPT SELECT * FROM l)
 """
+
+REPEATED_LOADS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM load_results WHERE rows_loaded <> 0)
+SELECT target_table, queue_id,
+  (SELECT arg_max(stored_name, event_id) FROM status_events e WHERE e.queue_id = r.queue_id) AS stored_name,
+  list(run_id ORDER BY run_id) AS run_ids, CAST(sum(rows_loaded) - arg_max(rows_loaded, run_id) AS BIGINT) AS surplus_rows
+FROM r GROUP BY target_table, queue_id HAVING count(*) > 1
+"""

@@ -9,7 +9,9 @@ bound a sketch would and is still a bounded-memory streaming aggregation per tas
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedcheck.functions import rules as R
@@ -115,3 +117,43 @@ SELECT client, file_type, column_name, count(*) AS n_lines, count(*) FILTER (WHE
        count(DISTINCT nullif(value, '')) AS n_distinct, CAST(max(length(nullif(value, ''))) AS INTEGER) AS max_length
 FROM u JOIN q ON u.path = q.path GROUP BY client, file_type, column_name
 """
+
+
+_WHOLE = "-?(?:0|[1-9][0-9]*)"
+# Narrowest first; every value fits the last.
+TYPES = ("integer", "decimal", "date", "timestamp", "text")
+
+
+def fits_types(value: Column) -> list[Column]:
+    """Whether a text reads as each of TYPES, exactly as written (``007`` is text)."""
+    integer = value.rlike(rf"\A{_WHOLE}\z") & value.try_cast("bigint").isNotNull()
+    decimal = value.rlike(rf"\A(?:{_WHOLE}|-?[1-9][0-9]{{0,2}}(?:\.[0-9]{{3}})+)(?:,[0-9]+)?\z")
+    dates = [R.parse_date(value, fmt).isNotNull() for fmt in (R.DAY_FIRST, R.DATE_TIME)]
+    return [integer, decimal, *dates, F.lit(True)]
+
+
+def infer_types(fields: DataFrame, min_percent: int = 95) -> DataFrame:
+    """The narrowest type of every column of every file, from one aggregation of its fields.
+
+    ``fields`` has path, position, column_name and value. Per type the fitting values are
+    counted, and such counts merge in any order, so no column is read by one task. ``type`` fits
+    all non-empty values, ``likely_type`` at least ``min_percent`` of them; ``n_misfits`` are the
+    others. Columns without values have no type.
+    """
+    filled = ~is_missing(F.col("value"))
+    counts = fields.groupBy("path", "position", "column_name").agg(
+        F.count_if(filled).alias("n_values"),
+        *[F.count_if(filled & fits).alias(name) for name, fits in zip(TYPES, fits_types(F.col("value")), strict=True)],
+    )
+
+    def first(needed: Column, result: Callable[[str], Column]) -> Column:
+        found = [F.when((F.col("n_values") > 0) & (F.col(t) * 100 >= needed), result(t)) for t in TYPES]
+        return F.coalesce(*found)
+
+    most = F.col("n_values") * min_percent
+    return counts.select(
+        "path", "position", "column_name", "n_values",
+        first(F.col("n_values") * 100, F.lit).alias("type"),
+        first(most, F.lit).alias("likely_type"),
+        F.coalesce(first(most, lambda t: F.col("n_values") - F.col(t)), F.lit(0)).cast("long").alias("n_misfits"),
+    )

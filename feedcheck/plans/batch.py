@@ -170,8 +170,8 @@ class FeedBatch:
             one = sel.filter(F.col("queue_id") == qid)
             try:
                 parts.append(self._validate(one, f"{self.cfg.run_id}-q{qid}").select(*SUMMARY_COLUMNS))
-            except Exception:
-                self.log.record(one, queue.ERROR, self.cfg.run_ts)
+            except Exception as error:
+                self.log.record(one, queue.ERROR, self.cfg.run_ts, str(error).strip().splitlines()[0])
         if not parts:
             return sel.limit(0).select("queue_id", "path", "layout_id").withColumns(
                 {c: F.lit(None).cast("long") for c in SUMMARY_COLUMNS[3:7]}

@@ -118,18 +118,24 @@ def check_delivery_structure(
     base = sel.select(
         "queue_id",
         "path",
+        "has_header",
         "key_columns",
         suffix_ok.alias("extension_ok"),
         ((F.col("detected") == F.col("encoding")) | (F.col("detected") == F.lit("ascii"))).alias("encoding_ok"),
         missing.alias("missing_columns"),
         missing_keys.alias("missing_key_columns"),
     )
-    key_lines = keys.layout_key_lines(binding.conform_by_name(landed), base, landed.per_file)
+    # Headers name the fields, so any of a path's own layouts that has one binds its lines.
+    named = sel.filter("has_header").select(
+        "path", "layout_id", "extension", "encoding", "has_header", "header_columns", "key_columns"
+    ).dropDuplicates(["path"])
+    rows = binding.conform_by_name(landed.with_layouts(named))
+    key_lines = keys.layout_key_lines(rows, base.filter("has_header"), landed.per_file)
     counts = keys.repeated_layout_keys(key_lines).groupBy("path", "key_columns").agg(F.count(F.lit(1)).alias("_rk"))
     j = base.join(counts, ["path", "key_columns"], "left")
     known = F.size(F.array_except("key_columns", F.array(*[F.lit(c) for c in BILLING_COLUMNS]))) == 0
     repeated = F.when(
-        F.col("extension_ok") & (F.size("missing_key_columns") == 0) & known, F.coalesce("_rk", F.lit(0))
+        F.col("extension_ok") & (F.size("missing_key_columns") == 0) & known, F.coalesce(F.when(F.col("has_header"), F.col("_rk")), F.lit(0))
     )
     return j.select(
         "queue_id",

@@ -9,55 +9,74 @@ per batch. Exactly-once output on an at-least-once ``foreachBatch``:
   with overwrite, so a replayed batch replaces its earlier attempt;
 - files already recorded by an earlier batch (``batch_id < N``) are skipped, so a path
   that shows up again is not counted twice;
+- the lines of a file that no registration ties to a layout yet are kept under the batch that
+  brought them, and validated by the first batch that finds one;
 - the stream checkpoint remembers which source files were consumed across restarts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedcheck.context import FeedContext
+from feedcheck.operators import catalog
 from feedcheck.operators.filechecks import LandedFiles
 from feedcheck.plans.landed import validate_landed_files
-from feedcheck.runtime import run_dir
+from feedcheck.runtime import materialize, run_dir
 from feedcheck.sinks.files import path_exists
 from feedcheck.tables import FINDINGS_SCHEMA
 
 
 class Intake:
-    def __init__(self, ctx: FeedContext, out_dir: str):
+    """``files`` gives the current file-to-layout map; it is asked once per micro-batch."""
+
+    def __init__(self, ctx: FeedContext, out_dir: str, files: Callable[[], DataFrame] | None = None):
         self.ctx = ctx
         self.spark = ctx.spark
         self.out = out_dir.rstrip("/")
+        self.files = files or (lambda: ctx.file_map)
 
     @property
     def findings_path(self) -> str:
         return f"{self.out}/findings"
 
-    @property
-    def seen_path(self) -> str:
-        return f"{self.out}/seen"
-
-    def _seen_before(self, batch_id: int) -> DataFrame:
-        if not path_exists(self.spark, self.seen_path):
-            return self.spark.createDataFrame([], "path string")
-        seen = self.spark.read.parquet(self.seen_path)
-        return seen.filter(F.col("batch_id") < batch_id).select("path")
+    def _earlier(self, name: str, batch_id: int, schema: str) -> DataFrame:
+        """What batches before this one wrote under ``name``."""
+        path = f"{self.out}/{name}"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(path).filter(F.col("batch_id") < batch_id).drop("batch_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = batch.filter(F.col("path").isNotNull()).persist()
         try:
-            new = batch.join(self._seen_before(batch_id), "path", "left_anti")
-            landed = LandedFiles(new, self.ctx.file_map)
+            seen = self._earlier("seen", batch_id, "path string")
+            waiting = self._earlier("waiting", batch_id, "path string, byte_offset long, raw binary")
+            waiting = waiting.join(seen, "path", "left_anti")
+            new = batch.join(seen, "path", "left_anti").join(waiting.select("path").distinct(), "path", "left_anti")
+            files = self.files()
+            known = files.select("path").distinct()
+            new.join(known, "path", "left_anti").write.mode("overwrite").parquet(f"{self.out}/waiting/batch_id={batch_id}")
+            ready = materialize(new.unionByName(waiting).join(known, "path", "left_semi"), "intake-lines")
+            landed = LandedFiles(ready, files)
             findings = validate_landed_files(landed, self.ctx.rule_rows, self.ctx.registry, self.ctx.as_of)
             findings.write.mode("overwrite").parquet(f"{self.findings_path}/batch_id={batch_id}")
-            new.select("path").distinct().write.mode("overwrite").parquet(f"{self.seen_path}/batch_id={batch_id}")
+            ready.select("path").distinct().write.mode("overwrite").parquet(f"{self.out}/seen/batch_id={batch_id}")
         finally:
             batch.unpersist()
 
-    def run(self, stream: DataFrame) -> None:
-        """Process a stream of raw lines until caught up."""
+    def run(self, stream: DataFrame, registrations: DataFrame | None = None) -> None:
+        """Process a stream of raw lines until caught up.
+
+        A stream of ``registrations`` makes new ones start a batch too, so that files which
+        wait for them are validated even if no other file lands.
+        """
+        if registrations is not None:
+            nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in stream.schema.fields]
+            stream = stream.unionByName(registrations.select(*nothing))
         q = (
             stream.writeStream.option("checkpointLocation", f"{self.out}/checkpoint")
             .foreachBatch(self.process)
@@ -73,9 +92,13 @@ class Intake:
 
 
 def incremental_intake_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream file_lines, stop, restart on the same checkpoint, and read all findings."""
+    """Stream file_lines and import_queue, stop, restart on the same checkpoint, and read all findings."""
     ctx = FeedContext(spark, folder)
-    intake = Intake(ctx, run_dir(spark, "intake"))
+
+    def files() -> DataFrame:
+        return catalog.file_layouts(spark.read.parquet(ctx.t.path("import_queue")), ctx.resolved_layouts)
+
+    intake = Intake(ctx, run_dir(spark, "intake"), files)
     for _ in range(2):
-        intake.run(ctx.t.stream("file_lines"))
+        intake.run(ctx.t.stream("file_lines"), ctx.t.stream("import_queue"))
     return intake.findings()
