@@ -76,7 +76,7 @@ def kneser_ney(counts: DataFrame, order: int) -> list[DataFrame]:
         freq = [F.greatest(F.sum(F.when(kind == i, 1).otherwise(0)), F.lit(1)) for i in range(1, 5)]
         share = freq[0] / (freq[0] + 2 * freq[1])
         discounts = [F.greatest(i - (i + 1) * share * freq[i] / freq[i - 1], F.lit(0.1 * i)).alias(f"d{i}") for i in (1, 2, 3)]
-        rows = level.withColumn("context", context).join(level.groupBy("label").agg(*discounts), "label")
+        rows = level.withColumn("context", context).join(F.broadcast(level.groupBy("label").agg(*discounts)), "label")
         rows = rows.withColumn("d", F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3")))
         totals = rows.groupBy("label", "context").agg(F.sum("n").alias("total"), F.sum("d").alias("taken"))
         rows = rows.join(totals, ["label", "context"])

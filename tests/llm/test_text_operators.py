@@ -160,6 +160,17 @@ def test_quality_separates_junk(spark):
     assert all(verdicts[i] for i, _, _ in fine) and not any(verdicts[i] for i, _, _ in junk)
 
 
+def test_quality_rejects_text_of_unknown_letters_in_known_shapes(spark):
+    texts = [prose(i, 80) for i in range(60)]
+    same_shapes = str.maketrans("abdegilmnoptuz", "qxzjkvwqxzjkvw")  # made-up gibberish
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    model = quality.train(docs.where("doc_id < 50"))
+    unseen = spark.createDataFrame([(i, t.translate(same_shapes), "en") for i, t in enumerate(texts)], docs.schema)
+    assert quality.score(docs, model).where("accepted").count() == 60
+    assert quality.score(unseen, model).where("accepted").count() == 0
+    assert quality.score(docs.limit(0), model).count() == 0
+
+
 def test_top_k_equals_brute_force(spark):
     r = np.random.default_rng(1)
     data = [(i, r.normal(0, 0.2, 24).tolist()) for i in range(300)] + [(300 + i, [0.5] * 24) for i in range(9)]
