@@ -140,6 +140,15 @@ def piece_encoder(path: str) -> WordEncoder:
     )
 
 
+def text_slices(batch: pa.RecordBatch, column: str | int, max_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that each part holds about ``max_bytes`` of the text in ``column``."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(sizes, dtype=np.int64) // max_bytes
+    edges = np.flatnonzero(np.diff(part)) + 1
+    for start, end in zip([0, *edges.tolist()], [*edges.tolist(), batch.num_rows], strict=True):
+        yield batch.slice(start, end - start)
+
+
 def slices(columns: list[list], text_column: int, max_chars: int = 2_000_000) -> Iterator[list[list]]:
     """Cut aligned column lists so that each slice holds about ``max_chars`` of text."""
     start = size = 0

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedcheck.llm.encoding import piece_encoder, slices
+from feedcheck.llm.encoding import piece_encoder, text_slices
 from feedcheck.runtime import materialize
 
 CHUNK = 50_000
@@ -74,8 +74,8 @@ def encode(docs: DataFrame, model_file: str, chunk: int = CHUNK, overlap: int =
         sizes = piece_model(model_file)[1]
         for batch in batches:
             names = batch.schema.names
-            for part in slices([c.to_pylist() for c in batch.columns], names.index("text")):
-                row = dict(zip(names, part, strict=True))
+            for part in text_slices(batch, "text"):
+                row = {name: part.column(name).to_pylist() for name in names}
                 found = coder(row["text"])
                 out = {"doc_id": row["doc_id"], "chunk": row.get("chunk", [0] * len(found)), "n_chars": row["n_chars"], "ids": found, "entry": [], "exit": []}
                 for number, ids in zip(out["chunk"], found, strict=True):
