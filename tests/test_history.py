@@ -14,6 +14,7 @@ pytestmark = pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_past_runs_match_reference_sql(spark, scale):
     con = duck(data_dir(scale))
     assert_same(jobs.load_history(spark, data_dir(scale)), con, history.LOAD_HISTORY_SQL)
+    assert_same(jobs.repeated_loads(spark, data_dir(scale)), con, history.REPEATED_LOADS_SQL)
     assert_same(jobs.findings_delta(spark, data_dir(scale)), con, history.FINDINGS_DELTA_SQL)
 
 

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from feedcheck.plans.landed import validate_landed_files
 from feedcheck.operators.filechecks import LandedFiles
-from feedcheck.streaming import matching
+from feedcheck.streaming import matching, stalls
 from feedcheck.streaming.intake import Intake
+from tests.conftest import data_dir
+from tests.oracle import assert_same, duck
 from tests.test_landed import FILES, RULES, file_map, raw_lines
 
 QUEUE = "queue_id long, container string, folder string, stored_name string, client string, file_type string, landed_ts timestamp"
@@ -61,8 +63,7 @@ def test_files_that_land_before_their_registration_are_validated_once(spark, tmp
         some = layouts.where(F.col("path").isin(registered))
         return sorted(map(tuple, validate_landed_files(LandedFiles(lines, some), RULES).collect()), key=str)
 
-    for n, path in enumerate(FILES):
-        arrive(lines.where(F.col("path") == path), tmp_path / "files", f"f{n}")
+    arrive(lines, tmp_path / "files", "all")
     assert run() == expected()
     for path in early:  # registrations arrive one by one, and no further file does
         registered.append(path)
@@ -70,3 +71,26 @@ def test_files_that_land_before_their_registration_are_validated_once(spark, tmp
         assert run() == expected()
     arrive(lines.where(F.col("path") == early[0]), tmp_path / "files", "again")
     assert run() == expected()
+
+
+def test_streams_match_reference_sql(spark):
+    folder = data_dir("sf0.01")
+    assert_same(matching.match_landed_files(spark, folder), duck(folder), matching.MATCH_LANDED_FILES_SQL)
+    assert_same(stalls.stalled_files_stream(spark, folder), duck(folder), stalls.STALLED_FILES_SQL)
+
+
+def test_stalls_are_reported_once_over_restarts(spark, tmp_path):
+    schema = "event_id long, run_id long, queue_id long, stored_name string, status string, event_ts timestamp"
+
+    def event(n, queue_id, status, hours):
+        return n, 1, queue_id, f"f{queue_id}", status, DAY + dt.timedelta(hours=hours)
+
+    events = [
+        event(1, 1, "VALIDATING", 0), event(2, 2, "VALIDATING", 0), event(3, 1, "LOADING", 1), event(4, 2, "LOADING", 1.5),
+        event(5, 2, "DONE", 2), event(6, 1, "DONE", 9), event(7, 3, "LOADING", 9),
+    ]
+    expected = [set(), set(), set(), {2}, {2}, {2, 3}, {2, 3}]
+    for n, (row, want) in enumerate(zip(events, expected, strict=True)):
+        arrive(spark.createDataFrame([row], schema), tmp_path / "events", f"e{n}")
+        found = stalls.stalled_files(spark, stream(spark, schema, tmp_path / "events"), str(tmp_path / "out"))
+        assert sorted(r.event_id for r in found.collect()) == sorted(want)
