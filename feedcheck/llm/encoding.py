@@ -32,8 +32,8 @@ class WordEncoder:
     distinct words are left.
     """
 
-    def __init__(self, encode_many: Callable, joint: str, glue: str, whole: Callable[[str], bool], plain: Callable[[str], str] | None = None):
-        self.encode_many, self.plain = encode_many, plain
+    def __init__(self, encode_many: Callable, joint: str, glue: str, whole: Callable[[str], bool], plain: Callable[[str], str] | None = None, cached: int = CACHED_WORDS):
+        self.encode_many, self.plain, self.cached = encode_many, plain, cached
         self.joint, self.glue, self.whole = joint, glue, whole
         one = encode_many([joint + "a"])[0]
         both = encode_many([f"{joint}a{glue}{joint}a"])[0]
@@ -47,7 +47,7 @@ class WordEncoder:
         return [np.asarray(ids, "<u4").tobytes() for (part,) in parts for ids in self.encode_many(part)]
 
     def _learn(self, words: list[str]) -> None:
-        if len(self.words) > CACHED_WORDS:
+        if len(self.words) > self.cached:
             self.words.clear()
         sign = self.glue.strip(" ")
         odd = [w for w in words if not w or sign in w]
@@ -137,6 +137,7 @@ def piece_encoder(path: str) -> WordEncoder:
     return WordEncoder(
         lambda texts: model.encode(texts, num_threads=1), "", "\n ",
         lambda t: "  " in t or t[0] == " " or t[-1] == " ",
+        cached=200_000,  # chunks of giant texts need the room
     )
 
 
