@@ -3,6 +3,7 @@
 import os
 import random
 import textwrap
+import time
 import zlib
 
 import numpy as np
@@ -207,10 +208,34 @@ def test_page_text(spark):
     "<article>{}<div id='comments'><article class='comment'>First!</article></div></article>",
     "<div class='site-footer'>Foot</div><div class='ad'>Buy</div><div class='cookie-banner'>Cookies</div>{}",
     "<aside><article>{}</article></aside>",
+    "<div title='a hidden gem' data-id='menu'>{}</div>",
+    "<div hidden>Later</div><div style='color: red; display: none'>Never</div>{}",
 ])
 def test_page_text_survives_names_around_it(page):
     text = "The whole story."
-    assert [t for t, _ in html_text.parse(f"<html><body class='sidebar'>{page.format(f'<p>{text}</p>')}</body></html>")[0]] == [text]
+    assert [t for t, _ in html_text.parse(f"<html><body class='sidebar'>{page.format(f'<p>{text}</p>')}</body></html>")] == [text]
+
+
+def test_page_text_keeps_paragraphs_that_articles_share(spark):
+    side = "<div><ul><li>Our offices</li><li>Our people</li></ul></div>"
+    said = "<p>He did not reply.</p>"
+    pages = [(i, "http://h.example/a", f"{side}<p>Story {i}.</p>{said if i % 10 == 0 else ''}") for i in range(50)]
+    pages += [(i, "http://m.example/a", f"<article><div><p>Story {i}.</p>{said}</div></article>") for i in range(50, 60)]
+    got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Story {i}." + ("\n\nHe did not reply." if i % 10 == 0 or i >= 50 else "") for i in range(60)}
+
+
+@pytest.mark.parametrize("page", [
+    "<p>Text</p><a " + "title='' " * 500 + "rel='",
+    "<p>Text</p>" + "<a " * 100_000,
+    "<p>Text</p>" + "<!" * 100_000,
+    "<div>" * 50_000 + "<p>Text</p>" + "</x>" * 50_000,
+    "<b>" * 50_000 + "<p>Text</p>" + "<div>" * 50_000,
+])
+def test_page_text_takes_time_in_step_with_broken_pages(page):
+    start = time.process_time()
+    assert [t for t, _ in html_text.parse(page)] == ["Text"]
+    assert time.process_time() - start < 5
 
 
 def test_fingerprints(spark):
