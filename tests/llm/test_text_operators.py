@@ -275,4 +275,30 @@ def test_licenses_over_lines_and_side_by_side(spark):
     rows = sorted(licenses.scan_licenses(table(spark, texts)).collect(), key=lambda r: (r.doc_id, r.start))
     assert [(r.doc_id, r.license) for r in rows] == [(i, name) for i, (name, _) in enumerate(licenses.TEMPLATES)] + [(len(texts) - 1, "MIT"), (len(texts) - 1, "CC-BY-4.0")]
     assert all(r.notice == texts[r.doc_id][r.start : r.end] and r.last_line_no - r.line_no == r.notice.count("\n") for r in rows)
-    assert rows[1].line_no == 1 and rows[1].last_line_no > 5 and rows[-1].notice == "Licensed under CC BY 4.0"
+    assert rows[0].line_no == 1 and rows[0].last_line_no > 5 and rows[-1].notice == "Licensed under CC BY 4.0"
+
+
+GNU_NOTICE = """This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {} License as
+published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version."""
+
+
+@pytest.mark.parametrize(("text", "name"), [
+    (GNU_NOTICE.format("program", ":", "General Public", ",", "3"), "GPL-3.0"),
+    (GNU_NOTICE.format("program", ";", "General Public", ";", "2"), "GPL-2.0"),
+    (GNU_NOTICE.format("library", ";", "General Public", ";", "2"), "GPL-2.0"),
+    (GNU_NOTICE.format("program", ":", "Affero General Public", ",", "3"), "AGPL-3.0"),
+    (GNU_NOTICE.format("library", ":", "Lesser General Public", ",", "3"), "LGPL-3.0"),
+    (GNU_NOTICE.format("library", ";", "Lesser General Public", ";", "2.1"), "LGPL-2.1"),
+    (GNU_NOTICE.format("library", ";", "Library General Public", ";", "2"), "LGPL-2.0"),
+    (licenses.BSD + "\n\n" + licenses.BSD_AS_IS + " AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED.", "BSD-2-Clause"),
+    (licenses.BSD + "\n\n" + licenses.BSD_NAMES + "\n\n" + licenses.BSD_AS_IS, "BSD-3-Clause"),
+    (licenses.BSD.replace("Redistributions of", "1. Redistributions of").replace("Redistributions in", "2. Redistributions in") + "\n" + licenses.BSD_AS_IS, "BSD-2-Clause"),
+    ("This is not released under the MIT License.", None),
+    ("It isn't licensed under CC BY 4.0.", None),
+    ("Sell it? No. Released under the MIT License.", "MIT"),
+    ("Licensed under the GNU Affero Public Licence of our own making, version 3.", None),
+])
+def test_licenses_that_share_their_wording(text, name):
+    match = licenses.Matcher()
+    for page in (text, f"{prose(1, 60)}. {text} {prose(2, 60)}"):
+        assert [found[2] for found in match(page)] == ([name] if name else [])
