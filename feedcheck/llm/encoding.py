@@ -147,7 +147,8 @@ def text_slices(batch: pa.RecordBatch, column: str | int, max_bytes: int = 2_000
     part = np.cumsum(sizes, dtype=np.int64) // max_bytes
     edges = np.flatnonzero(np.diff(part)) + 1
     for start, end in zip([0, *edges.tolist()], [*edges.tolist(), batch.num_rows], strict=True):
-        yield batch.slice(start, end - start)
+        if end > start:
+            yield batch.slice(start, end - start)
 
 
 def slices(columns: list[list], text_column: int, max_chars: int = 2_000_000) -> Iterator[list[list]]:

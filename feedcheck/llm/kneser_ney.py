@@ -15,10 +15,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedcheck.llm.encoding import text_slices
 from feedcheck.runtime import materialize
 
 UNIT_BITS = 12
 ARRAY_BYTES = 128 << 20  # models above this size stay in their tables
+SCORED_BYTES = 500_000  # of texts turned into units at once; the arrays take far more memory
 GAP = 32  # the unit between words and texts
 UNSEEN = -2.0  # log weight of falling back past an order that no label has seen
 
@@ -43,13 +45,13 @@ def grams(codes: np.ndarray, ends: np.ndarray, order: int) -> np.ndarray:
 def gram_counts(docs: DataFrame, label: str, order: int, units: Units) -> DataFrame:
     """``(label, gram, n)``: runs of units of all texts, counted per label.
 
-    Tasks count their own rows first, so a run passes the shuffle once per batch and label.
+    Tasks count their own rows first, so a run passes the shuffle once per task and label.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for part in (p for batch in batches for p in text_slices(batch, 1, SCORED_BYTES)):
             table = {}
-            for name, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            for name, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
                 table.setdefault(name, []).append(text)
             for name, texts in table.items():
                 found, n = np.unique(grams(*units(texts), order), return_counts=True)
@@ -139,8 +141,7 @@ class Model:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for first in range(0, batch.num_rows, 250):
-                    part = batch.slice(first, 250)
+                for part in text_slices(batch, "text", SCORED_BYTES):
                     entropy, n = shared.value.entropies([t or "" for t in part.column("text").to_pylist()])
                     yield verdict(part.select(part.schema.names[:-1]), entropy, n)
 
@@ -152,8 +153,7 @@ class Model:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for first in range(0, batch.num_rows, 250):
-                    part = batch.slice(first, 250)
+                for part in text_slices(batch, "text", SCORED_BYTES):
                     codes, ends = units([t or "" for t in part.column("text").to_pylist()])
                     runs = np.split(grams(codes, ends, order), ends[:-1])
                     counted = [np.unique(x, return_counts=True) for x in runs]
