@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from feedcheck.plans.landed import validate_landed_files
 from feedcheck.operators.filechecks import LandedFiles
-from feedcheck.streaming import matching, stalls
+from feedcheck.operators.queue import file_status
+from feedcheck.streaming import matching, running, stalls
 from feedcheck.streaming.intake import Intake
 from tests.conftest import data_dir
 from tests.oracle import assert_same, duck
@@ -94,3 +95,10 @@ def test_stalls_are_reported_once_over_restarts(spark, tmp_path):
         arrive(spark.createDataFrame([row], schema), tmp_path / "events", f"e{n}")
         found = stalls.stalled_files(spark, stream(spark, schema, tmp_path / "events"), str(tmp_path / "out"))
         assert sorted(r.event_id for r in found.collect()) == sorted(want)
+
+
+def test_queue_state_streams_from_a_table_of_part_files(spark, tmp_path):
+    queue = spark.read.parquet(f"{data_dir('sf0.001')}/import_queue.parquet")
+    queue.repartition(3).write.parquet(f"{tmp_path}/import_queue.parquet")
+    found = running.queue_status_stream_job(spark, str(tmp_path))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, file_status(queue).collect()), key=str)
