@@ -5,13 +5,14 @@ import io
 import re
 
 from feedcheck import jobs
+from feedcheck.runtime import sql_conf
 from tests.conftest import data_dir
 
 
-def plan_text(df) -> str:
+def plan_text(df, mode: str = "formatted") -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        df.explain(mode="formatted")
+        df.explain(mode=mode)
     return out.getvalue()
 
 
@@ -40,3 +41,10 @@ def test_validation_plan_reads_rows_once(spark):
 def test_single_rule_scan_is_pruned(spark):
     plan = plan_text(jobs.rule_tax_id(spark, data_dir("sf0.01")))
     assert "ReadSchema: struct<path:string,line_no:bigint,party_type:string,tax_id:string>" in plan
+
+
+def test_java_compiles_the_fused_rules(spark):
+    with sql_conf(spark, spark__sql__adaptive__enabled="false"):
+        code = plan_text(jobs.union_findings(spark, data_dir("sf0.001")), "codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) <= 8000  # larger methods are only interpreted
