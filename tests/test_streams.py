@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from feedcheck.plans.landed import validate_landed_files
 from feedcheck.operators.filechecks import LandedFiles
 from feedcheck.operators.queue import file_status
+from feedcheck.operators.rules import union_findings
 from feedcheck.streaming import matching, running, stalls
 from feedcheck.streaming.intake import Intake
 from tests.conftest import data_dir
@@ -102,3 +103,11 @@ def test_queue_state_streams_from_a_table_of_part_files(spark, tmp_path):
     queue.repartition(3).write.parquet(f"{tmp_path}/import_queue.parquet")
     found = running.queue_status_stream_job(spark, str(tmp_path))
     assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, file_status(queue).collect()), key=str)
+
+
+def test_rule_counts_stream_from_a_table_of_part_files(spark, tmp_path):
+    rows = spark.read.parquet(f"{data_dir('sf0.001')}/billing_records.parquet")
+    rows.repartition(3).write.parquet(f"{tmp_path}/billing_records.parquet")
+    found = running.streaming_rule_counts_job(spark, str(tmp_path))
+    expected = union_findings(rows).groupBy("column_name", "code").count()
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
