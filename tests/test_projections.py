@@ -1,11 +1,13 @@
 """Configured SQL, audit columns and positional binding, on small made-up rows."""
 
 import datetime as dt
-
+import re
 
 from feedcheck.operators import binding, projections
 from feedcheck.operators.filechecks import LandedFiles
+from feedcheck.runtime import materialize
 from tests.test_landed import file_map, raw_lines
+from tests.test_plans import plan_text
 
 ROWS = [("a.csv", 2, "1.234", "7", "1,50"), ("a.csv", 3, "x9", "1.9", "R$ 2"), ("b.csv", 2, "55", "", "3")]
 
@@ -51,6 +53,16 @@ def test_each_file_is_transformed_by_itself(spark):
     assert run("WITH v AS (SELECT max(Linha) AS m FROM viewdelta) SELECT m FROM v") == [("a", 5), ("b", 5)]
 
 
+def test_each_spec_reads_only_lines_of_its_feed(spark):
+    files = spark.createDataFrame([("a.csv", "A", "T"), ("b.csv", "B", "T")], "path string, client string, file_type string")
+    specs = spark.createDataFrame([(c, "T", f"SELECT *, '{c}' AS feed FROM viewdelta") for c in "AB"], "client string, file_type string, transform_sql string")
+    tagged = lines(spark).join(files.select("path", projections.feed_number("client", "file_type").alias("_feed")), "path")
+    out = projections.sql_transform(spark, materialize(tagged, "lines", by=("_feed",)), files, specs)
+    want = projections.sql_transform(spark, lines(spark), files, specs)
+    assert out.columns == want.columns and sorted(map(str, out.collect())) == sorted(map(str, want.collect()))
+    assert len(re.findall(r"PartitionFilters: \[[^\]]*_feed#\d+L? = ", plan_text(out))) == 2
+
+
 def test_audit_columns(spark):
     names = spark.createDataFrame([("a.csv", "A_STORED.csv")], "path string, stored_name string")
     out = projections.add_audit_columns(lines(spark), names, dt.datetime(2025, 3, 1, 1, 30, 0)).collect()
