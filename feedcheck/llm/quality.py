@@ -109,13 +109,14 @@ class WordUnits:
         begin = np.arange(len(units)) + np.cumsum(spelt) - spelt
         out = np.empty(len(units) + int(spelt.sum()), np.int64)
         out[begin] = units
-        word = np.repeat(np.arange(len(units)), w.ends - w.starts)
-        inside = np.flatnonzero(w.kinds != 0)
-        used = letter[inside] & ~known[word]
-        inside, word = inside[used], word[used]
-        codes = w.codes[inside].astype(np.int64)
+        inside = w.kinds != 0
+        codes = w.codes[inside][letter[inside] & np.repeat(~known, w.ends - w.starts)].astype(np.int64)
         plain = LETTERS // 2
-        out[begin[word] + 1 + before[inside] - before[w.starts[word]]] = SHAPES + np.where(codes < plain, codes, plain + codes % plain)
+        far = np.flatnonzero(codes >= plain)
+        codes[far] = plain + codes[far] % plain
+        spells = np.ones(len(out), bool)
+        spells[begin] = False
+        out[spells] = SHAPES + codes
         ends = np.append(begin, len(out))[w.ends_by_text]
         return np.insert(out + GAP + 1, ends, GAP), ends + np.arange(1, len(texts) + 1)
 
@@ -152,8 +153,7 @@ def train(docs: DataFrame, trusted: DataFrame | None = None, quantile: float = 0
     models = learn(chosen, "lang", ORDER, WordUnits(frequent_words(chosen)))
     size = len(models.labels)
     model = QualityModel(models, np.zeros(size), np.full(size, np.inf))
-    scored = materialize(score(docs, model).select("doc_id", "lang", "n_units", "entropy"), "scores")
-    scored = scored if trusted is None else scored.join(trusted, "doc_id", "left_semi")
+    scored = materialize(score(chosen, model).select("doc_id", "lang", "n_units", "entropy"), "scores")
     usual = scored.groupBy("lang").agg(F.avg("entropy").alias("usual"))
     steadied = F.col("entropy") + F.col("usual") * STEADY / (F.col("n_units") + STEADY)
     limits = scored.join(F.broadcast(usual), "lang").groupBy("lang", "usual").agg(F.percentile_approx(steadied, quantile, 10_000).alias("limit"))

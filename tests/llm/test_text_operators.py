@@ -172,6 +172,22 @@ def test_quality_rejects_text_of_unknown_letters_in_known_shapes(spark):
     assert quality.score(docs.limit(0), model).count() == 0
 
 
+def test_quality_calibrates_on_trusted_texts_only(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, prose(i, 30), "en") for i in range(30)], "doc_id long, text string, lang string")
+    scored, score = [], quality.score
+    monkeypatch.setattr(quality, "score", lambda rows, model: scored.append(rows.count()) or score(rows, model))
+    quality.train(docs, docs.where("doc_id < 7").select("doc_id"))
+    assert scored == [7]
+
+
+def test_places_of_numbers():
+    numbers = np.unique(np.random.default_rng(3).integers(0, 5000, 2000)) << 12
+    wanted = np.arange(6000) << 12
+    want = {n: i for i, n in enumerate(numbers.tolist())}
+    assert kneser_ney.Places(numbers)(wanted).tolist() == [want.get(n, -1) for n in wanted.tolist()]
+    assert kneser_ney.Places(numbers[:0])(wanted[:3]).tolist() == [-1, -1, -1]
+
+
 def test_top_k_equals_brute_force(spark):
     r = np.random.default_rng(1)
     data = [(i, r.normal(0, 0.2, 24).tolist()) for i in range(300)] + [(300 + i, [0.5] * 24) for i in range(9)]
