@@ -4,13 +4,19 @@ Spark cuts large text files into splits and reports where each begins. Lines are
 split, and the counts of earlier splits (a small table) give every line its place in the file.
 
 A quoted field may hold line breaks, so a line begins a record only if no quote is open before
-it, which depends on all earlier lines. How a line changes that state is a function of two
-values. These functions are combined within each split, then over the splits of a file, so no
-task reads more than a split and the result does not depend on where files are cut.
+it, which depends on all earlier lines. Each task joins the lines that it reads in a row, for
+both cases: a quote is open before the first of them, or none is. How such a run changes that
+state is a function of two values. These functions, one small row per run, are combined over the
+runs of a file and tell which case holds. So lines stay where they are read, only records that
+go on in another run are shuffled, and the result does not depend on where files are cut.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,11 +24,14 @@ from feedcheck.runtime import broadcast_if_small, materialize
 from feedcheck.sources import lines as L
 
 # A line made of whole fields: quoted ones (with what may follow the closing quote) or plain ones.
-_WHOLE_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"[^;]*+|(?!")[^;]*+)'
-_WHOLE_LINE = rf"\A{_WHOLE_FIELD}(?:;{_WHOLE_FIELD})*+\z"
+_WHOLE_FIELD = rb'(?:"[^"]*+(?:""[^"]*+)*+"[^;]*+|(?!")[^;]*+)'
+_WHOLE_LINE = re.compile(_WHOLE_FIELD + rb"(?:;" + _WHOLE_FIELD + rb")*+\Z")
 
 SPLIT = ["path", "split"]
 
+_STATE = {"record_if_closed": pa.int64(), "record_if_open": pa.int64(), "open_if_closed": pa.bool_(), "open_if_open": pa.bool_()}
+_PIECE = pa.schema({"path": pa.string(), "run": pa.int64(), "line_no": pa.int64(), "raw": pa.binary(), **_STATE})
+
 
 def _relative(path: Column, folder: str) -> Column:
     """The file's path below ``folder``, its percent codes decoded."""
@@ -31,6 +40,16 @@ def _relative(path: Column, folder: str) -> Column:
     return F.substring(plain, F.instr(plain, root) + len(root), F.length(plain))
 
 
+def _read_text(spark: SparkSession, folder: str, glob: str) -> DataFrame:
+    """The lines of the text files below ``folder``, with their split and their order in it."""
+    text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").option("pathGlobFilter", glob).text(folder)
+    return text.select(
+        _relative(F.col("_metadata.file_path"), folder).alias("path"), F.col("_metadata.file_block_start").alias("split"),
+        F.col("_metadata.file_size").alias("_file_bytes"), F.monotonically_increasing_id().alias("_at"),
+        F.col("value").cast("binary").alias("raw"),
+    )
+
+
 def read_lines(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """Every physical line of the text files below ``folder``.
 
@@ -40,15 +59,11 @@ def read_lines(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     the shared folder, so that their numbers stay the same however often they are read. Empty
     files have no lines.
     """
-    text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").option("pathGlobFilter", glob).text(folder)
-    lines = materialize(
-        text.select(
-            _relative(F.col("_metadata.file_path"), folder).alias("path"), F.col("_metadata.file_block_start").alias("split"),
-            F.col("_metadata.file_size").alias("_file_bytes"), F.monotonically_increasing_id().alias("_at"),
-            F.col("value").cast("binary").alias("raw"),
-        ),
-        "text-lines",
-    )
+    return _numbered(materialize(_read_text(spark, folder, glob), "text-lines"))
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Give the lines of ``_read_text`` their place in the file."""
     size = F.length("raw") + 1
     splits = lines.groupBy(*SPLIT).agg(
         F.count(F.lit(1)).alias("_n"), F.sum(size).alias("_bytes"), F.min("_at").alias("_first"), F.max("_file_bytes").alias("_whole")
@@ -60,6 +75,7 @@ def read_lines(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
         *SPLIT, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_lines"),
         (F.coalesce(F.sum("_bytes").over(before), F.lit(0)) + mark).alias("_start"), mark.alias("_mark"),
     )
+    splits = materialize(splits, "text-splits")
     # The lines of a split are numbered without a gap, in the order in which they were read.
     found = lines.join(broadcast_if_small(splits), SPLIT).withColumn("line_no", F.col("_lines") + F.col("_at") - F.col("_first") + 1)
     earlier = Window.partitionBy(*SPLIT).orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
@@ -68,17 +84,17 @@ def read_lines(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     return found.select("path", "line_no", F.when(first, 0).otherwise(offset).cast("long").alias("byte_offset"), "raw", "split")
 
 
-def _with_state(df: DataFrame, groups: list[str], order: str) -> DataFrame:
-    """Add ``_fixed_after`` and ``_flips_after``: the steps of the group up to each row combined.
+def _with_state(runs: DataFrame) -> DataFrame:
+    """Add ``_fixed_after`` and ``_flips_after``: the steps of a file up to each run combined.
 
     A step sets whether a quote is open (``_fixed`` not null), turns that round (``_flips``) or
-    keeps it. Of a run of steps, the last one that sets it and the turns since then matter.
+    keeps it. Of a row of steps, the last one that sets it and the turns since then matter.
     """
-    until = Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    until = Window.partitionBy("path").orderBy("run").rowsBetween(Window.unboundedPreceding, 0)
     last_set = F.when(F.col("_fixed").isNotNull(), F.struct(F.col("_fixed").alias("to"), F.col("_turns").alias("turns")))
     odd = F.pmod(F.col("_turns") - F.coalesce("_set.turns", F.lit(0)), F.lit(2)) == 1
     return (
-        df.withColumn("_turns", F.sum(F.when(F.col("_fixed").isNull() & F.col("_flips"), 1).otherwise(0)).over(until))
+        runs.withColumn("_turns", F.sum(F.when(F.col("_fixed").isNull() & F.col("_flips"), 1).otherwise(0)).over(until))
         .withColumn("_set", F.last(last_set, ignorenulls=True).over(until))
         .withColumn("_fixed_after", F.when(F.col("_set").isNotNull(), F.col("_set.to") != odd))
         .withColumn("_flips_after", F.col("_set").isNull() & odd)
@@ -86,6 +102,41 @@ def _with_state(df: DataFrame, groups: list[str], order: str) -> DataFrame:
     )
 
 
+def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join lines to pieces of records, in both cases: no quote is open before their run, or one is.
+
+    A run is a row of lines of one file, named after its first. Of each piece, ``record`` is the
+    line at which its record begins (null: before the run) and ``open`` whether a quote is open
+    after it. Lines are joined if they belong together in both cases; pieces end with their batch.
+    """
+    path = expected = None
+    for batch in batches:
+        pieces = []
+        for file, line_no, raw in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            if file != path or line_no != expected:
+                path, run = file, line_no
+                record_if_closed = record_if_open = None
+                if_closed, if_open = False, line_no > 1
+            expected = line_no + 1
+            goes_on = if_closed and if_open and pieces
+            if not if_closed:
+                record_if_closed = line_no
+            if not if_open:
+                record_if_open = line_no
+            if b'"' in raw:
+                after = not _WHOLE_LINE.match(raw), not _WHOLE_LINE.match(b'"' + raw)
+                if_closed, if_open = after[if_closed], after[if_open]
+            if goes_on:
+                pieces[-1][3].append(raw)
+                pieces[-1][6:] = if_closed, if_open
+            else:
+                pieces.append([path, run, line_no, [raw], record_if_closed, record_if_open, if_closed, if_open])
+        if pieces:
+            columns = [list(column) for column in zip(*pieces, strict=True)]
+            columns[3] = [b"\n".join(raws) for raws in columns[3]]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _PIECE.types, strict=True)], schema=_PIECE)
+
+
 def read_records(lines: DataFrame) -> DataFrame:
     """Join the lines of ``read_lines`` to records: ``path``, ``line_no`` and ``raw``.
 
@@ -94,49 +145,28 @@ def read_records(lines: DataFrame) -> DataFrame:
     field is quoted if it begins with a quote, a doubled quote stands for one, and quotes inside
     plain fields are text. A quote left open makes the rest of the file one record.
     """
-    text = F.col("raw").cast("string")
-    quoted = F.contains(text, F.lit('"'))
-    opens = quoted & ~text.rlike(_WHOLE_LINE)  # open at the end, if closed at the start
-    stays = ~quoted | ~F.concat(F.lit('"'), text).rlike(_WHOLE_LINE)  # open at the end, if open at the start
-    steps = lines.select(*SPLIT, "line_no", "raw", opens.alias("_opens"), stays.alias("_stays")).select(
-        *SPLIT, "line_no", "raw", F.when(F.col("_opens") == F.col("_stays"), F.col("_opens")).alias("_fixed"),
-        (F.col("_opens") & ~F.col("_stays")).alias("_flips"),
-    )
-    order = Window.partitionBy(*SPLIT).orderBy("line_no")
-    inside = _with_state(steps, SPLIT, "line_no").withColumns({
-        "_fixed_before": F.lag("_fixed_after").over(order), "_flips_before": F.coalesce(F.lag("_flips_after").over(order), F.lit(False)),
+    # Lines mostly come in order, which makes this sort cheap; a join by shuffle would mix them.
+    ordered = lines.select("path", "line_no", "raw").sortWithinPartitions("path", "line_no")
+    schema = "path string, run long, line_no long, raw binary, record_if_closed long, record_if_open long, open_if_closed boolean, open_if_open boolean"
+    pieces = materialize(ordered.mapInArrow(_join_lines, schema), "record-pieces")
+
+    runs = pieces.groupBy("path", "run").agg(F.max_by(F.struct(*_STATE), "line_no").alias("_last")).select("path", "run", "_last.*")
+    runs = runs.withColumns({
+        "_fixed": F.when(F.col("open_if_closed") == F.col("open_if_open"), F.col("open_if_closed")),
+        "_flips": F.col("open_if_closed") & ~F.col("open_if_open"),
     })
+    file = Window.partitionBy("path").orderBy("run")
+    runs = _with_state(runs).withColumn("_open", F.coalesce(F.lag(F.coalesce("_fixed_after", "_flips_after")).over(file), F.lit(False)))
+    record = F.when(F.col("_open"), F.col("record_if_open")).otherwise(F.col("record_if_closed"))
+    carried = F.last(record, ignorenulls=True).over(file.rowsBetween(Window.unboundedPreceding, -1))
+    runs = materialize(runs.select("path", "run", "_open", carried.alias("_carried")), "run-states")
 
-    def begins(open_at_start: Column) -> Column:
-        return ~F.coalesce(F.col("_fixed_before"), open_at_start != F.col("_flips_before"))
-
-    splits = inside.groupBy(*SPLIT).agg(
-        F.max_by(F.struct("_fixed_after", "_flips_after"), "line_no").alias("whole"),
-        F.max(F.when(begins(F.lit(False)), F.col("line_no"))).alias("last_if_closed"),
-        F.max(F.when(begins(F.lit(True)), F.col("line_no"))).alias("last_if_open"),
-    )
-    splits = splits.select(*SPLIT, F.col("whole._fixed_after").alias("_fixed"), F.col("whole._flips_after").alias("_flips"), "last_if_closed", "last_if_open")
-    file = Window.partitionBy("path").orderBy("split")
-    splits = _with_state(splits, ["path"], "split").withColumn(
-        "_open", F.coalesce(F.lag(F.coalesce("_fixed_after", "_flips_after")).over(file), F.lit(False))
-    )
-    last = F.when(F.col("_open"), F.col("last_if_open")).otherwise(F.col("last_if_closed"))
-    carried = F.last(last, ignorenulls=True).over(file.rowsBetween(Window.unboundedPreceding, -1))
-    splits = materialize(splits.select(*SPLIT, "_open", carried.alias("_carried")), "split-states")
-
-    placed = inside.join(broadcast_if_small(splits), SPLIT).withColumn("_begins", begins(F.col("_open")))
-    begun = F.max(F.when(F.col("_begins"), F.col("line_no"))).over(order.rowsBetween(Window.unboundedPreceding, 0))
-    open_after = F.coalesce(F.col("_fixed_after"), F.col("_open") != F.col("_flips_after"))
-    pieces = placed.withColumns({"_record": F.coalesce(begun, "_carried"), "_ends": ~open_after})
-    pieces = materialize(
-        pieces.groupBy(*SPLIT, "_record").agg(
-            _joined("line_no", "raw"), (F.bool_or("_begins") & F.max_by("_ends", "line_no")).alias("_whole")
-        ),
-        "record-pieces",
-    )
-    # Only records that go on in another split meet their other pieces.
-    cut = pieces.where(~F.col("_whole")).groupBy("path", "_record").agg(_joined("split", "raw"))
-    return pieces.where("_whole").select("path", "_record", "raw").unionByName(cut).withColumnRenamed("_record", "line_no")
+    open_after = F.when(F.col("_open"), F.col("open_if_open")).otherwise(F.col("open_if_closed"))
+    placed = pieces.join(broadcast_if_small(runs), ["path", "run"]).withColumn("_record", F.coalesce(record, "_carried"))
+    whole = (F.col("_record") == F.col("line_no")) & ~open_after
+    # Only records that go on in another piece meet their other pieces.
+    cut = placed.where(~whole).groupBy("path", F.col("_record").alias("line_no")).agg(_joined("line_no", "raw"))
+    return placed.where(whole).select("path", "line_no", "raw").unionByName(cut)
 
 
 def _joined(order: str, raw: str) -> Column:
@@ -152,10 +182,10 @@ def read_rows(spark: SparkSession, folder: str, columns: tuple[str, ...], glob:
     empty fields and columns that a file lacks are null. Encodings are detected per file. Blank
     lines give no row.
     """
-    lines = read_lines(spark, folder, glob)
-    encodings = broadcast_if_small(materialize(L.file_encodings(lines).select("path", "utf8"), "encodings"))
+    found = read_records(_numbered(_read_text(spark, folder, glob)))
+    encodings = broadcast_if_small(materialize(L.file_encodings(found).select("path", "utf8"), "encodings"))
     text = L.decode_line(F.col("raw"), F.col("utf8"), F.col("line_no") == 1)
-    records = read_records(lines).join(encodings, "path").select("path", "line_no", text.alias("text"))
+    records = found.join(encodings, "path").select("path", "line_no", text.alias("text"))
     names = records.where("line_no = 1").select("path", L.split_fields(F.col("text")).alias("_names"))
     places = names.select("path", *[F.array_position("_names", c).cast("int").alias(f"_{c}") for c in columns])
     data = records.where("line_no > 1 AND text <> ''").select("path", "line_no", L.split_fields(F.col("text")).alias("_fields"))

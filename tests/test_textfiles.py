@@ -6,8 +6,10 @@ import random
 
 import pytest
 
-from feedcheck.runtime import sql_conf
+from feedcheck.runtime import materialize, sql_conf
+from feedcheck.sources import textfiles
 from feedcheck.sources.textfiles import read_lines, read_records, read_rows
+from tests.test_plans import plan_text
 
 
 def made_up_files(folder):
@@ -50,6 +52,24 @@ def test_lines_and_records_do_not_depend_on_splits(spark, tmp_path, split):
     assert records == sorted(want_records)
 
 
+def test_records_do_not_depend_on_batches(spark, tmp_path):
+    made_up_files(tmp_path)
+    lines = read_lines(spark, str(tmp_path))
+    want = sorted(tuple(r) for r in read_records(lines).collect())
+    with sql_conf(spark, spark__sql__execution__arrow__maxRecordsPerBatch="7"):
+        assert sorted(tuple(r) for r in read_records(lines).collect()) == want
+
+
+def test_lines_are_written_once_and_stay_where_they_are_read(spark, tmp_path, monkeypatch):
+    made_up_files(tmp_path)
+    written = []
+    monkeypatch.setattr(textfiles, "materialize", lambda df, name: written.append(df) or materialize(df, name))
+    read_rows(spark, str(tmp_path), ("h", "i"))
+    plans = [plan_text(df) for df in written if "raw" in df.columns]
+    assert len(plans) == 1
+    assert "hashpartitioning" not in plans[0]
+
+
 def test_rows_are_bound_by_header_name(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes('city;x;amount\r\n"São\nPaulo; ""SP""";1;\r\n\r\n;2;"3\r"\r\n'.encode("cp1252"))
     (tmp_path / "b.csv").write_bytes("amount\n é\n".encode())
